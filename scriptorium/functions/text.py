@@ -5,6 +5,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode white space at either end of a string (\z, not $, so a final line
 # break is stripped as well).
@@ -54,7 +55,7 @@ def split_name(s: Column) -> Column:
     return F.struct(first.alias("first_name"), last.alias("last_name"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form (Arrow-batched; NULL stays NULL)."""
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))

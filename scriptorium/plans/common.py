@@ -19,11 +19,17 @@ def inspire_classified(spark: SparkSession, root: str) -> DataFrame:
     return IN.classify(IN.list_records(inspire_pages(spark, root)))
 
 
-def inspire_stored(spark: SparkSession, root: str) -> DataFrame:
-    """Nested INSPIRE catalog rows as a load of every landed page gives them."""
-    return IN.first_accepted(inspire_classified(spark, root))
+def inspire_stored(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """Nested INSPIRE catalog rows as a load of every landed page gives them.
 
+    ``materialize`` writes them once to the checkpoint folder, for jobs that
+    pass over the catalog several times; the pages are then parsed only once.
+    """
+    df = IN.first_accepted(inspire_classified(spark, root))
+    return df.checkpoint(eager=True) if materialize else df
 
-def arxiv_stored(spark: SparkSession, root: str) -> DataFrame:
+
+def arxiv_stored(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
     """Nested arXiv catalog rows as a load of every landed page gives them."""
-    return AX.first_arrival(AX.classify(AX.list_records(arxiv_pages(spark, root))))
+    df = AX.first_arrival(AX.classify(AX.list_records(arxiv_pages(spark, root))))
+    return df.checkpoint(eager=True) if materialize else df
