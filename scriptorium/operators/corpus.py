@@ -157,3 +157,83 @@ def coverage(papers: DataFrame, routed: DataFrame, manifest: DataFrame, texts: D
         "id",
         *[F.coalesce(F.col(c), F.lit(False)).alias(c) for c in ("in_chunks", "in_mirror", "has_text")],
     )
+
+
+LEDGER_DIR = "ledger"
+PDF_DIR = "pdfs"
+
+
+def read_run_ledger(spark, dest_root: str) -> DataFrame:
+    """Ledger rows this corpus run appended beside its published files."""
+    path = f"{dest_root.rstrip('/')}/{LEDGER_DIR}"
+    schema = "seq bigint, chunk_url string, n_pdf_members bigint, n_uploaded bigint"
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:  # nothing recorded yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_ids: DataFrame,
+         dest_root: str, category: str = DEFAULT_CATEGORY, opener=None) -> tuple[DataFrame, DataFrame]:
+    """One corpus run over the manifest's pending chunks.
+
+    Unpacks each pending chunk, publishes its in-category PDFs under
+    ``dest_root/pdfs/`` and only then appends one ledger row per chunk whose
+    files were all written to ``dest_root/ledger``.  Missing or unreadable
+    chunks and chunks with a failed write are not recorded; a rerun redoes
+    exactly those.  Returns ``(appended, problems)``.
+    """
+    spark = manifest.sparkSession
+    pending = manifest.join(ledger.select("chunk_url").distinct(), "chunk_url", "left_anti")
+    todo = archives.join(pending.select(F.col("chunk_url").alias("path")), "path", "left_semi")
+    unpacked = AR.unpack(todo).checkpoint(eager=True)
+    members = AR.members(unpacked)
+    routed = route(members.drop("content"), catalog_ids, category)
+    dest = f"{dest_root.rstrip('/')}/{PDF_DIR}/"
+    receipts = publish(members, upload_plan(routed, dest), opener)
+
+    per_chunk = (
+        unpacked.groupBy("chunk_url")
+        .agg(
+            F.count("member").alias("n_pdf_members"),
+            F.max(F.col("error").isNotNull()).alias("unreadable"),
+        )
+    )
+    writes = receipts.groupBy("chunk_url").agg(
+        F.count(F.lit(1)).alias("n_uploaded"), F.min("ok").alias("all_ok")
+    )
+    status = (
+        pending.select("chunk_url", "manifest_pos")
+        .join(todo.select(F.col("path").alias("chunk_url")).withColumn("present", F.lit(True)), "chunk_url", "left")
+        .join(per_chunk, "chunk_url", "left")
+        .join(writes, "chunk_url", "left")
+    )
+    ok = (
+        F.coalesce("present", F.lit(False))
+        & ~F.coalesce("unreadable", F.lit(False))
+        & F.coalesce("all_ok", F.lit(True))
+    )
+    status = status.withColumn("recorded", ok).checkpoint(eager=True)
+    top = ledger.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
+    # One row per recorded chunk reaches this window.
+    order = Window.orderBy("manifest_pos", "chunk_url")
+    appended = status.where("recorded").select(
+        (F.lit(top) + F.row_number().over(order)).cast("bigint").alias("seq"),
+        "chunk_url",
+        F.coalesce("n_pdf_members", F.lit(0)).cast("bigint").alias("n_pdf_members"),
+        F.coalesce("n_uploaded", F.lit(0)).cast("bigint").alias("n_uploaded"),
+    )
+    appended.write.mode("append").parquet(f"{dest_root.rstrip('/')}/{LEDGER_DIR}")
+    problems = status.where(~F.col("recorded")).select(
+        "chunk_url",
+        F.when(~F.coalesce("present", F.lit(False)), "missing")
+        .when(F.coalesce("unreadable", F.lit(False)), "unreadable")
+        .otherwise("write_failed")
+        .alias("problem"),
+    )
+    recorded = read_run_ledger(spark, dest_root).join(
+        status.where("recorded").select("chunk_url"), "chunk_url", "left_semi"
+    ).select("seq", "chunk_url", "n_pdf_members", "n_uploaded")
+    return recorded, problems

@@ -163,3 +163,16 @@ def corpus_coverage(spark: SparkSession, root: str) -> DataFrame:
         CO.mirror_manifest(_table(spark, root, "mirror_listing")),
         _table(spark, root, "pdf_texts"),
     )
+
+
+def pdf_corpus_sync(spark: SparkSession, root: str, dest_root: str | None = None) -> DataFrame:
+    """One corpus run: publish the hep-th PDFs of every pending chunk, then
+    record each chunk in the ledger kept beside the published files."""
+    dest_root = dest_root or work_dir(spark, "corpus")
+    manifest = LS.chunk_manifest(_table(spark, root, "source_listing"))
+    ledger = _table(spark, root, "chunk_ledger").select("seq", "chunk_url").unionByName(
+        CO.read_run_ledger(spark, dest_root).select("seq", "chunk_url")
+    )
+    ids = arxiv_stored(spark, root).select("id")
+    appended, _problems = CO.sync(manifest, ledger, _table(spark, root, "pdf_archives"), ids, dest_root)
+    return appended
