@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.paths import basename, chunk_key, public_url, quote_regex, strip_first_pdf
+from ..session import materialize
 from ..sources import archives as AR
 
 DEFAULT_CATEGORY = "hep-th"
@@ -62,11 +63,13 @@ def publish(members: DataFrame, plan: DataFrame, opener=None) -> DataFrame:
     the files that a later one supersedes are written in one job and the
     latest of each path in a second job, so the latest is what stays.
     """
-    files = members.select("chunk_url", "pos", "content").join(
-        plan.select("chunk_url", "pos", "dest_path", "last"), ["chunk_url", "pos"]
-    ).checkpoint(eager=True)
-    earlier = AR.write_files(files.where(~F.col("last")), opener).checkpoint(eager=True)
-    latest = AR.write_files(files.where(F.col("last")), opener).checkpoint(eager=True)
+    files = materialize(
+        members.select("chunk_url", "pos", "content").join(
+            plan.select("chunk_url", "pos", "dest_path", "last"), ["chunk_url", "pos"]
+        )
+    )
+    earlier = materialize(AR.write_files(files.where(~F.col("last")), opener))
+    latest = materialize(AR.write_files(files.where(F.col("last")), opener))
     return earlier.unionByName(latest)
 
 
@@ -188,7 +191,7 @@ def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_id
     spark = manifest.sparkSession
     pending = manifest.join(ledger.select("chunk_url").distinct(), "chunk_url", "left_anti")
     todo = archives.join(pending.select(F.col("chunk_url").alias("path")), "path", "left_semi")
-    unpacked = AR.unpack(todo).checkpoint(eager=True)
+    unpacked = materialize(AR.unpack(todo))
     members = AR.members(unpacked)
     routed = route(members.drop("content"), catalog_ids, category)
     dest = f"{dest_root.rstrip('/')}/{PDF_DIR}/"
@@ -215,7 +218,7 @@ def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_id
         & ~F.coalesce("unreadable", F.lit(False))
         & F.coalesce("all_ok", F.lit(True))
     )
-    status = status.withColumn("recorded", ok).checkpoint(eager=True)
+    status = materialize(status.withColumn("recorded", ok))
     top = ledger.agg(F.coalesce(F.max("seq"), F.lit(0)).alias("top")).first()["top"]
     # One row per recorded chunk reaches this window.
     order = Window.orderBy("manifest_pos", "chunk_url")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import arxiv as AX
 from ..operators import inspire as IN
+from ..session import materialize as _materialize
 from ..sources.tables import read_table
 
 
@@ -26,10 +27,10 @@ def inspire_stored(spark: SparkSession, root: str, materialize: bool = False) ->
     pass over the catalog several times; the pages are then parsed only once.
     """
     df = IN.first_accepted(inspire_classified(spark, root))
-    return df.checkpoint(eager=True) if materialize else df
+    return _materialize(df) if materialize else df
 
 
 def arxiv_stored(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
     """Nested arXiv catalog rows as a load of every landed page gives them."""
     df = AX.first_arrival(AX.classify(AX.list_records(arxiv_pages(spark, root))))
-    return df.checkpoint(eager=True) if materialize else df
+    return _materialize(df) if materialize else df

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import chunk_key
 from ..operators import corpus as CO
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources import archives as AR
 from ..sources import listing as LS
 from ..sources.pdftext import extract_text
@@ -152,7 +152,7 @@ def bundle_months(spark: SparkSession, root: str, dest: str | None = None) -> Da
         .select("chunk_url", "pos", "group_id", F.substring_index("member", "/", -1).alias("basename"))
     )
     with_bytes = files.join(_members(spark, root).select("chunk_url", "pos", "content"), ["chunk_url", "pos"])
-    return AR.write_bundles(with_bytes, dest).checkpoint(eager=True)
+    return materialize(AR.write_bundles(with_bytes, dest))
 
 
 def corpus_coverage(spark: SparkSession, root: str) -> DataFrame:

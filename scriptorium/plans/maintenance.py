@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ..operators import catalog as C
 from ..operators import maintenance as MT
 from ..operators.loads import load_arxiv, load_inspire
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources.snapshot import export_snapshot, import_snapshot
 from ..sources.tables import read_table
 from .common import arxiv_pages, inspire_pages
@@ -49,7 +49,7 @@ def catalog_request_outcomes(spark: SparkSession, root: str, target_path: str |
     outcomes, final_rows = MT.request_outcomes(requests, MT.fetched_records(pages), catalog.stored(C.INSPIRE))
     target = C.Catalog(spark, target_path or work_dir(spark, "catalog-after-requests"))
     catalog.replace_into(C.INSPIRE, final_rows, target)
-    return outcomes.checkpoint(eager=True)
+    return materialize(outcomes)
 
 
 _ROUNDTRIP = T.StructType(

@@ -44,3 +44,10 @@ def build(app: str = "scriptorium", master: str | None = None) -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and cut its lineage (survives the
+    loss of executors, unlike a local checkpoint)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
