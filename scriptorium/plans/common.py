@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import arxiv as AX
 from ..operators import inspire as IN
 from ..session import materialize as _materialize
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def inspire_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "inspire_pages")
+    """Landed INSPIRE responses, spread over the cluster for parsing."""
+    return spread(read_table(spark, root, "inspire_pages"))
 
 
 def arxiv_pages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "arxiv_pages")
+    """Landed arXiv responses, spread over the cluster for parsing."""
+    return spread(read_table(spark, root, "arxiv_pages"))
 
 
 def inspire_classified(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from ..operators import catalog as C
 from ..operators.joins import skewed_join
+from ..operators.pairs import pairs_within
 from .common import arxiv_stored, inspire_stored
 
 
@@ -84,41 +85,22 @@ def author_paper_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Names per join bucket when a paper's author list is split for pairing.
-PAIR_BUCKET = 64
-
-
-def coauthor_pairs_of(authors: DataFrame, bucket: int = PAIR_BUCKET) -> DataFrame:
+def coauthor_pairs_of(authors: DataFrame) -> DataFrame:
     """Unordered pairs of distinct names sharing a paper, weighted by papers.
 
-    A paper with n names is paired in ceil(n / bucket) tasks: its names are
-    hashed into buckets on one side and the list is repeated per bucket on the
-    other, so a collaboration paper with thousands of authors is spread out
-    instead of forming all of its pairs in one task.
+    Pairs are formed per paper with a bucketed self join, so a collaboration
+    paper with thousands of authors is paired by many tasks, not one.
     """
-    names = authors.select("paper_id", "last_name", "first_name").distinct()
-    sizes = names.groupBy("paper_id").agg(F.count(F.lit(1)).alias("n"))
-    sized = names.join(sizes, "paper_id").withColumn(
-        "k", F.ceil(F.col("n") / F.lit(bucket)).cast("int")
-    )
-    left = sized.select(
-        "paper_id",
-        F.pmod(F.xxhash64("last_name", "first_name"), F.col("k")).cast("int").alias("b"),
-        F.col("last_name").alias("a_last"),
-        F.col("first_name").alias("a_first"),
-    )
-    right = sized.select(
-        "paper_id",
-        F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("b"),
-        F.col("last_name").alias("b_last"),
-        F.col("first_name").alias("b_first"),
-    )
-    a = F.struct("a_last", "a_first")
-    b = F.struct("b_last", "b_first")
-    pairs = left.join(right, ["paper_id", "b"]).where(a < b)
-    return pairs.groupBy("a_last", "a_first", "b_last", "b_first").agg(
-        F.count(F.lit(1)).alias("weight")
+    names = authors.select(
+        "paper_id", F.col("last_name").alias("last"), F.col("first_name").alias("first")
     )
+    pairs = pairs_within(names, "paper_id", ["last", "first"])
+    return pairs.groupBy(
+        F.col("a_last").alias("a_last"),
+        F.col("a_first").alias("a_first"),
+        F.col("b_last").alias("b_last"),
+        F.col("b_first").alias("b_first"),
+    ).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..sources import landed
+from ..sources.tables import spread
 from .ingest import _trigger, landed_stream
 
 KEY = ["source", "chain", "page_seq", "fetched_at"]
@@ -93,7 +94,7 @@ def stream_monitor(
     for source, landing in landings.items():
 
         def batch(df: DataFrame, batch_id: int, source=source) -> None:
-            rows = response_counters(df, source)
+            rows = response_counters(spread(df), source)
             target = f"{counters_path.rstrip('/')}/{source}"
             seen = _read_one(spark, target).select(*KEY)
             rows.join(seen, KEY, "left_anti").write.mode("append").parquet(target)
