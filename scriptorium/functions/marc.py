@@ -9,10 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SUBFIELDS = "array<struct<_code:string,_VALUE:string>>"
-_DATAFIELDS = (
-    "array<struct<_tag:string,_ind1:string,_ind2:string,"
-    "subfield:array<struct<_code:string,_VALUE:string>>>>"
-)
+_DATAFIELDS = "array<struct<_tag:string,subfield:array<struct<_code:string,_VALUE:string>>>>"
 
 # The default subject rule: (source $2, term $a) pairs that mark a theory paper.
 THEORY_SUBJECTS = (("INSPIRE", "Theory-HEP"), ("arXiv", "hep-th"))
@@ -82,6 +79,29 @@ def marc_first(marc: Column, tag: str, code: str | None = None) -> Column:
     return F.when(sub.isNotNull(), _value(sub))
 
 
+def split_fields(marc: Column) -> Column:
+    """``struct(head, people, refs)``: the record with only its non-author,
+    non-reference fields, with only its 100/700 fields, and with only its
+    999 fields.  Rules then scan the small array they need instead of every
+    field of a paper with hundreds of authors and references."""
+    cf = marc.getField("controlfield")
+
+    def part(keep):
+        return F.struct(cf.alias("controlfield"), F.filter(datafields(marc), keep).alias("datafield"))
+
+    def tag(d: Column) -> Column:
+        return d.getField("_tag")
+
+    return F.when(
+        marc.isNotNull(),
+        F.struct(
+            part(lambda d: ~tag(d).isin("100", "700", "999")).alias("head"),
+            part(lambda d: tag(d).isin("100", "700")).alias("people"),
+            part(lambda d: tag(d) == F.lit("999")).alias("refs"),
+        ),
+    )
+
+
 def has_field(marc: Column, tag: str) -> Column:
     return F.exists(datafields(marc), lambda d: d.getField("_tag") == F.lit(tag))
 

@@ -71,21 +71,28 @@ def single_records(pages: DataFrame) -> DataFrame:
 
 
 def classify(records: DataFrame) -> DataFrame:
-    """Add the id, the acceptance checks and the arrival order ``ord``."""
-    marc = F.col("marc")
-    title = M.marc_first(marc, "245", "a")
-    return records.select(
-        "*",
-        M.marc_first(marc, "001").alias("id"),
+    """Add the id, the acceptance checks and the arrival order ``ord``.
+
+    The record is first split into its head, author and reference fields
+    (``parts``); each rule scans only the part it needs.
+    """
+    parts = landed.computed(records, *[F.col(c) for c in records.columns], M.split_fields(F.col("marc")).alias("parts"))
+    head, people = F.col("parts.head"), F.col("parts.people")
+    title = M.marc_first(head, "245", "a")
+    flagged = landed.computed(
+        parts,
+        *[F.col(c) for c in parts.columns],
+        M.marc_first(head, "001").alias("id"),
         F.col("status").eqNullSafe("deleted").alias("is_deleted"),
-        M.subject_matches(marc).alias("on_subject"),
+        M.subject_matches(head).alias("on_subject"),
         title.eqNullSafe(WITHDRAWN_TITLE).alias("is_withdrawn"),
-        M.has_field(marc, "100").alias("has_author"),
+        M.has_field(people, "100").alias("has_author"),
         landed.arrival().alias(_ORD),
-    ).withColumn(
+    )
+    return flagged.withColumn(
         "rejection",
         F.when(F.col("is_deleted"), "deleted")
-        .when(marc.isNull() | F.col("id").isNull(), "malformed")
+        .when(F.col("marc").isNull() | F.col("id").isNull(), "malformed")
         .when(~F.col("on_subject"), "off_subject")
         .when(F.col("is_withdrawn"), "withdrawn")
         .when(~F.col("has_author"), "no_author"),
@@ -96,20 +103,24 @@ def accepted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("rejection").isNull())
 
 
-def paper_row(marc: Column, datestamp: Column) -> Column:
-    """The stored paper: its columns plus its authors and references."""
-    ref = M.arxiv_reference(marc)
+def paper_row(parts: Column, datestamp: Column) -> Column:
+    """The stored paper: its columns plus its authors and references.
+
+    ``parts`` is the split record of :func:`scriptorium.functions.marc.split_fields`.
+    """
+    head, people, refs = parts.getField("head"), parts.getField("people"), parts.getField("refs")
+    ref = M.arxiv_reference(head)
     return F.struct(
-        M.marc_first(marc, "001").alias("id"),
+        M.marc_first(head, "001").alias("id"),
         ref.getField("arxiv_id").alias("arxiv_id"),
         ref.getField("arxiv_category").alias("arxiv_category"),
-        M.marc_first(marc, "245", "a").alias("title"),
+        M.marc_first(head, "245", "a").alias("title"),
         datestamp.alias("datestamp"),
-        M.marc_first(marc, "520", "a").alias("abstract"),
-        M.publication_date(marc).alias("publication_date"),
-        M.marc_first(marc, "024", "a").alias("doi"),
-        F.transform(M.author_names(marc), split_name).alias("authors"),
-        M.marc_all(marc, "999", "0").alias("references"),
+        M.marc_first(head, "520", "a").alias("abstract"),
+        M.publication_date(head).alias("publication_date"),
+        M.marc_first(head, "024", "a").alias("doi"),
+        F.transform(M.author_names(people), split_name).alias("authors"),
+        M.marc_all(refs, "999", "0").alias("references"),
     )
 
 
@@ -121,7 +132,7 @@ def first_accepted(classified: DataFrame) -> DataFrame:
     page landed twice or an id delivered often costs one row per task.
     """
     rows = accepted(classified).select(
-        "id", _ORD, paper_row(F.col("marc"), F.col("datestamp")).alias("paper")
+        "id", _ORD, paper_row(F.col("parts"), F.col("datestamp")).alias("paper")
     )
     best = rows.groupBy("id").agg(F.min_by("paper", _ORD).alias("paper"))
     return best.select("paper.*")

@@ -36,7 +36,7 @@ def fetched_records(pages: DataFrame) -> DataFrame:
         "request_id",
         r.getField("rejection").isNull().alias("accepted"),
         r.getField("id").alias("rid"),
-        IN.paper_row(r.getField("marc"), F.lit(None).cast("string")).alias("paper"),
+        IN.paper_row(r.getField("parts"), F.lit(None).cast("string")).alias("paper"),
     )
 
 

@@ -17,9 +17,10 @@ XML_OPTIONS = {
 
 TEXT = "array<string>"
 
+# Indicators are not read by any rule, so the schema leaves them out.
 MARC = (
     "struct<controlfield:array<struct<_tag:string,_VALUE:string>>,"
-    "datafield:array<struct<_tag:string,_ind1:string,_ind2:string,"
+    "datafield:array<struct<_tag:string,"
     "subfield:array<struct<_code:string,_VALUE:string>>>>>"
 )
 

@@ -45,6 +45,16 @@ def parsed_pages(pages: DataFrame, schema: str, *keep: str) -> DataFrame:
     return pages.select(*cols, F.explode(F.array(parse(F.col("xml"), schema))).alias("page"))
 
 
+def computed(df: DataFrame, *cols: Column) -> DataFrame:
+    """``df.select(*cols)`` evaluated once per row.
+
+    The columns come out of a generator, so a later filter on them cannot be
+    pushed below it, which would copy costly expressions (XML parsing,
+    higher-order functions over MARC fields) into the filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def ok_list_pages(pages: DataFrame) -> DataFrame:
     """HTTP 200 ListRecords responses (not yet checked for well-formedness)."""
     return pages.where((F.col("http_status") == 200) & is_list_request(F.col("request_url")))
