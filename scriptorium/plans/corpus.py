@@ -176,3 +176,99 @@ def pdf_corpus_sync(spark: SparkSession, root: str, dest_root: str | None = None
     ids = arxiv_stored(spark, root).select("id")
     appended, _problems = CO.sync(manifest, ledger, _table(spark, root, "pdf_archives"), ids, dest_root)
     return appended
+
+
+# Reference SQL (DuckDB dialect, input tables as views under their names)
+# stating what the listing and ledger jobs return, for tests.
+
+CHUNK_MANIFEST_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(line, 's3:.*tar', 0) AS chunk_url, listed_at, line_no FROM source_listing
+), r AS (
+  SELECT chunk_url, listed_at,
+         row_number() OVER (PARTITION BY chunk_url ORDER BY listed_at, line_no) AS rn,
+         count(*) OVER (PARTITION BY chunk_url) AS n_listings
+  FROM m WHERE chunk_url <> ''
+)
+SELECT chunk_url, regexp_extract(chunk_url, '[^/]*$', 0) AS chunk_file, listed_at AS first_seen, n_listings
+FROM r WHERE rn = 1
+"""
+
+PENDING_CHUNKS_SQL = r"""
+WITH m AS (
+  SELECT regexp_extract(line, 's3:.*tar', 0) AS chunk_url, listed_at, line_no,
+         row_number() OVER (PARTITION BY regexp_extract(line, 's3:.*tar', 0) ORDER BY listed_at, line_no) AS rn
+  FROM source_listing
+)
+SELECT chunk_url, regexp_extract(chunk_url, '[^/]*$', 0) AS chunk_file, line_no AS manifest_pos
+FROM m
+WHERE chunk_url <> '' AND rn = 1
+  AND chunk_url NOT IN (SELECT chunk_url FROM chunk_ledger)
+"""
+
+MIRROR_PDF_MANIFEST_SQL = r"""
+SELECT listed_at, line_no, line,
+       regexp_replace(line, '^.*s3://', 'https://s3.amazonaws.com/') AS url,
+       CASE WHEN strpos(line, 'pdfs/') > 0 THEN
+         left(regexp_extract(line, '.*pdfs/(.*)$', 1), length(regexp_extract(line, '.*pdfs/(.*)$', 1)) - 4)
+       END AS id
+FROM mirror_listing
+WHERE ends_with(line, '.pdf')
+"""
+
+_OBJECT_LINES_SQL = r"""
+SELECT '{name}' AS listing, listed_at, line_no,
+       strptime(regexp_extract(line, '{pattern}', 1) || ' ' || regexp_extract(line, '{pattern}', 2), '%Y-%m-%d %H:%M') AS modified,
+       CAST(regexp_extract(line, '{pattern}', 3) AS BIGINT) AS size,
+       regexp_extract(line, '{pattern}', 4) AS path
+FROM {name}_listing
+WHERE regexp_matches(line, '{pattern}')
+"""
+_OBJECT_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2})\s+([0-9]+)\s+(s3://\S*)$"
+
+PARSE_STORAGE_LISTING_SQL = (
+    _OBJECT_LINES_SQL.format(name="source", pattern=_OBJECT_PATTERN)
+    + " UNION ALL "
+    + _OBJECT_LINES_SQL.format(name="mirror", pattern=_OBJECT_PATTERN)
+)
+
+STORAGE_USAGE_SQL = (
+    "WITH o AS ("
+    + _OBJECT_LINES_SQL.format(name="mirror", pattern=_OBJECT_PATTERN)
+    + r""")
+SELECT regexp_extract(path, '^(.*/)', 1) AS prefix, count(*) AS n_files, CAST(sum(size) AS BIGINT) AS n_bytes
+FROM o GROUP BY ROLLUP (regexp_extract(path, '^(.*/)', 1))
+"""
+)
+
+LEDGER_CHUNK_KEYS_SQL = r"""
+SELECT seq, chunk_url,
+       CASE WHEN regexp_matches(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$')
+            THEN regexp_extract(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$', 1) END AS group_id,
+       CASE WHEN regexp_matches(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$')
+            THEN regexp_extract(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$', 2) END AS part,
+       regexp_matches(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$') AS valid,
+       count(*) OVER (PARTITION BY chunk_url) AS times_recorded
+FROM chunk_ledger
+"""
+
+CLOSED_MONTHS_SQL = r"""
+WITH k AS (
+  SELECT seq, regexp_extract(chunk_url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$', 1) AS g FROM chunk_ledger
+), n AS (
+  SELECT g, lead(g) OVER (ORDER BY seq) AS nxt FROM k
+)
+SELECT DISTINCT g AS group_id FROM n WHERE nxt IS NOT NULL AND nxt <> g
+"""
+
+CLASSIFY_BY_STAMP_SQL = r"""
+WITH t AS (SELECT DISTINCT path, extracted_at, text FROM pdf_texts),
+s AS (
+  SELECT path, extracted_at,
+         list_filter(string_split(text, chr(10)), lambda x: regexp_matches(x, '(^|[^A-Za-z0-9_])arXiv:'))[1] AS stamp
+  FROM t
+)
+SELECT path, extracted_at, stamp IS NOT NULL AS has_stamp,
+       coalesce(regexp_matches(stamp, '(^|[^A-Za-z0-9_])hep-th([^A-Za-z0-9_]|$)'), false) AS in_category
+FROM s
+"""
