@@ -27,7 +27,9 @@ def approx_distinct_authors_per_year(spark: SparkSession, root: str) -> DataFram
         F.approx_count_distinct("h", DISTINCT_RSD).alias("n_names_est")
     )
     n = papers.groupBy("year").agg(F.count(F.lit(1)).alias("n_papers"))
-    return n.join(est, "year", "left").select(
+    # NULL (no four-digit year) is a group of its own, so match years null-safely
+    j = n.join(est.withColumnRenamed("year", "y"), n["year"].eqNullSafe(F.col("y")), "left")
+    return j.select(
         "year", F.coalesce("n_names_est", F.lit(0)).cast("bigint").alias("n_names_est"), "n_papers"
     )
 
