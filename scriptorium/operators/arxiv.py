@@ -36,9 +36,8 @@ def metadata_id(meta: Column) -> Column:
 
 
 def classify(records: DataFrame) -> DataFrame:
-    return landed.computed(
-        records,
-        *[F.col(c) for c in records.columns],
+    return records.select(
+        "*",
         metadata_id(F.col("meta")).alias("id"),
         F.col("status").eqNullSafe("deleted").alias("is_deleted"),
         landed.arrival().alias(_ORD),

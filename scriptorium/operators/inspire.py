@@ -73,15 +73,18 @@ def single_records(pages: DataFrame) -> DataFrame:
 def classify(records: DataFrame) -> DataFrame:
     """Add the id, the acceptance checks and the arrival order ``ord``.
 
-    The record is first split into its head, author and reference fields
-    (``parts``); each rule scans only the part it needs.
+    The MARC record is replaced by its split form ``parts`` (head, author and
+    reference fields), so each rule scans only the part it needs.  The checks
+    come out of a generator, so the filter on them that follows cannot be
+    pushed below and copy the higher-order expressions into itself.
     """
-    parts = landed.computed(records, *[F.col(c) for c in records.columns], M.split_fields(F.col("marc")).alias("parts"))
+    keys = [c for c in records.columns if c != "marc"]
+    split = records.select(*keys, M.split_fields(F.col("marc")).alias("parts"))
     head, people = F.col("parts.head"), F.col("parts.people")
     title = M.marc_first(head, "245", "a")
     flagged = landed.computed(
-        parts,
-        *[F.col(c) for c in parts.columns],
+        split,
+        *[F.col(c) for c in split.columns],
         M.marc_first(head, "001").alias("id"),
         F.col("status").eqNullSafe("deleted").alias("is_deleted"),
         M.subject_matches(head).alias("on_subject"),
@@ -92,7 +95,7 @@ def classify(records: DataFrame) -> DataFrame:
     return flagged.withColumn(
         "rejection",
         F.when(F.col("is_deleted"), "deleted")
-        .when(F.col("marc").isNull() | F.col("id").isNull(), "malformed")
+        .when(F.col("parts").isNull() | F.col("id").isNull(), "malformed")
         .when(~F.col("on_subject"), "off_subject")
         .when(F.col("is_withdrawn"), "withdrawn")
         .when(~F.col("has_author"), "no_author"),

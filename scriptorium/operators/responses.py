@@ -186,3 +186,8 @@ def resume_points(status: DataFrame) -> DataFrame:
             "window_from"
         ),
     )
+
+
+def in_set(set_specs: Column, set_spec: str) -> Column:
+    """A record header lists ``set_spec`` among its setSpec values."""
+    return F.coalesce(F.exists(set_specs, lambda s: s == F.lit(set_spec)), F.lit(False))

@@ -17,7 +17,7 @@ PERCENTILE_ACCURACY = 10000
 
 def approx_distinct_authors_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Per publication year: estimated distinct author names and exact papers."""
-    inspire = inspire_stored(spark, root)
+    inspire = inspire_stored(spark, root, materialize=True)
     year = F.when(F.col("publication_date").rlike("^[0-9]{4}"), F.substring("publication_date", 1, 4))
     papers = inspire.select("id", year.alias("year"))
     names = C.inspire_authors(inspire).select(
@@ -39,7 +39,7 @@ PERCENTILES = (0.5, 0.9, 0.99, 0.999)
 
 def approx_citation_percentiles(spark: SparkSession, root: str, ps=PERCENTILES) -> DataFrame:
     """Approximate percentiles of n_citing over all stored papers."""
-    vals = papers_with_citations(inspire_stored(spark, root))
+    vals = papers_with_citations(inspire_stored(spark, root, materialize=True))
     q = vals.agg(F.percentile_approx("n_citing", list(ps), PERCENTILE_ACCURACY).alias("q"))
     return q.select(F.posexplode("q").alias("i", "value")).select(
         F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("i") + 1).alias("p"),

@@ -5,17 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import arxiv as AX
 from ..operators import inspire as IN
 from ..session import materialize as _materialize
+from ..sources.landed import PAGE_KEY
 from ..sources.tables import read_table, spread
 
 
 def inspire_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed INSPIRE responses, spread over the cluster for parsing."""
-    return spread(read_table(spark, root, "inspire_pages"))
+    return spread(read_table(spark, root, "inspire_pages"), *PAGE_KEY)
 
 
 def arxiv_pages(spark: SparkSession, root: str) -> DataFrame:
     """Landed arXiv responses, spread over the cluster for parsing."""
-    return spread(read_table(spark, root, "arxiv_pages"))
+    return spread(read_table(spark, root, "arxiv_pages"), *PAGE_KEY)
 
 
 def inspire_classified(spark: SparkSession, root: str) -> DataFrame:

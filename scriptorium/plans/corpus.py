@@ -48,8 +48,8 @@ def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
     return AR.unreadable(AR.unpack(_table(spark, root, "pdf_archives")))
 
 
-def _routed(spark, root, category="hep-th", save_locally=False):
-    ids = arxiv_stored(spark, root).select("id")
+def _routed(spark, root, category="hep-th", save_locally=False, ids=None):
+    ids = ids if ids is not None else arxiv_stored(spark, root).select("id")
     return CO.route(_members(spark, root, with_content=False), ids, category, save_locally)
 
 
@@ -157,9 +157,10 @@ def bundle_months(spark: SparkSession, root: str, dest: str | None = None) -> Da
 
 def corpus_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per stored arXiv paper: PDF in the chunks, in the mirror, staged text."""
+    arxiv = arxiv_stored(spark, root, materialize=True)
     return CO.coverage(
-        arxiv_stored(spark, root),
-        _routed(spark, root),
+        arxiv,
+        _routed(spark, root, ids=arxiv.select("id")),
         CO.mirror_manifest(_table(spark, root, "mirror_listing")),
         _table(spark, root, "pdf_texts"),
     )

@@ -74,8 +74,8 @@ def papers_by_author(
 
     out = []
     for source, stored, authors in (
-        ("inspire", inspire_stored(spark, root), C.inspire_authors),
-        ("arxiv", arxiv_stored(spark, root), C.arxiv_authors),
+        ("inspire", inspire_stored(spark, root, materialize=True), C.inspire_authors),
+        ("arxiv", arxiv_stored(spark, root, materialize=True), C.arxiv_authors),
     ):
         papers = stored.select(F.lit(source).alias("source"), "id", "title")
         out.append(papers.join(match(authors(stored)), "id", "left_semi"))
@@ -85,7 +85,7 @@ def papers_by_author(
 def references_of(spark: SparkSession, root: str) -> DataFrame:
     """Outgoing edges of the requested papers with the cited paper's title and
     datestamp (NULL when the target is not stored)."""
-    inspire = inspire_stored(spark, root)
+    inspire = inspire_stored(spark, root, materialize=True)
     edges = C.inspire_references(inspire).join(requested_ids(spark, root), "id", "left_semi")
     targets = inspire.select(
         F.col("id").alias("ref_id"), F.col("title").alias("ref_title"), F.col("datestamp").alias("ref_datestamp")
@@ -95,22 +95,27 @@ def references_of(spark: SparkSession, root: str) -> DataFrame:
 
 def cited_by(spark: SparkSession, root: str) -> DataFrame:
     """Incoming edges of the requested papers with the citing paper's metadata."""
-    inspire = inspire_stored(spark, root)
+    inspire = inspire_stored(spark, root, materialize=True)
     wanted = requested_ids(spark, root).select(F.col("id").alias("ref_id"))
     edges = C.inspire_references(inspire).join(wanted, "ref_id", "left_semi")
     citing = inspire.select("id", "title", "datestamp")
     return edges.join(citing, "id").select("ref_id", "id", "title", "datestamp")
 
 
+def in_day_range(datestamp: Column, start: str, until: str) -> Column:
+    """The datestamp's day (before its first ``T``) lies in [start, until] as text."""
+    day = datestamp_day(datestamp)
+    return (day >= F.lit(start)) & (day <= F.lit(until))
+
+
 def records_in_range(
     spark: SparkSession, root: str, start: str = "2025-03-01", until: str = "2025-05-31"
 ) -> DataFrame:
     """Stored papers whose datestamp day lies in [start, until], as text."""
-    day = datestamp_day(F.col("datestamp"))
     both = inspire_stored(spark, root).select(F.lit("inspire").alias("source"), "id", "datestamp").unionByName(
         arxiv_stored(spark, root).select(F.lit("arxiv").alias("source"), "id", "datestamp")
     )
-    return both.where((day >= F.lit(start)) & (day <= F.lit(until)))
+    return both.where(in_day_range(F.col("datestamp"), start, until))
 
 
 def unlinked_title_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +154,7 @@ def primary_category(categories: Column) -> Column:
 def inspire_arxiv_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per arXiv primary category: papers, papers linked from INSPIRE, and
     the INSPIRE records pointing at them."""
-    arxiv = arxiv_stored(spark, root)
+    arxiv = arxiv_stored(spark, root, materialize=True)
     per_paper = (
         links(inspire_stored(spark, root), arxiv)
         .where(F.col("arxiv_paper_id").isNotNull())

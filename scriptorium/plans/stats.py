@@ -33,7 +33,7 @@ def citation_counts_of(inspire: DataFrame) -> DataFrame:
 
 def citation_counts(spark: SparkSession, root: str) -> DataFrame:
     """How often each cited id is cited, and whether it is stored."""
-    return citation_counts_of(inspire_stored(spark, root))
+    return citation_counts_of(inspire_stored(spark, root, materialize=True))
 
 
 def papers_with_citations(inspire: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def papers_with_citations(inspire: DataFrame) -> DataFrame:
 
 def top_cited_papers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The ``k`` most cited stored papers, ties broken by id."""
-    top = papers_with_citations(inspire_stored(spark, root)).orderBy(
+    top = papers_with_citations(inspire_stored(spark, root, materialize=True)).orderBy(
         F.col("n_citing").desc(), F.col("id").asc()
     ).limit(k)
     # At most k rows reach this window.

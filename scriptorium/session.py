@@ -47,7 +47,13 @@ def build(app: str = "scriptorium", master: str | None = None) -> SparkSession:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and cut its lineage (survives the
-    loss of executors, unlike a local checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table in a new folder of the shared checkpoint
+    folder and return the table read back.
+
+    This cuts the lineage (a lost executor does not recompute the plan above
+    it, unlike a local checkpoint), and later reads prune columns.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -83,3 +83,30 @@ def arrival(c_fetched: str = "fetched_at") -> Column:
         F.col("page_seq").alias("page_seq"),
         F.col("pos").alias("pos"),
     )
+
+
+# Saved responses named ``<chain>__<page_seq>.xml`` (any folder layout).
+_FILE_NAME = r"^(.*)__([0-9]+)\.xml$"
+
+
+def scan_files(spark, path: str, status: int = 200) -> DataFrame:
+    """Landed-page rows from saved XML response files, one row per file.
+
+    ``chain`` and ``page_seq`` come from the file name ``<chain>__<n>.xml``;
+    ``fetched_at`` is the file's modification time.  The body is read whole
+    (``wholetext``), never split into lines.
+    """
+    raw = spark.read.text(path, wholetext=True).select(
+        F.col("value").alias("xml"),
+        F.col("_metadata.file_name").alias("name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    return raw.select(
+        F.regexp_extract("name", _FILE_NAME, 1).alias("chain"),
+        F.regexp_extract("name", _FILE_NAME, 2).cast("bigint").alias("page_seq"),
+        "fetched_at",
+        F.lit(None).cast("string").alias("request_url"),
+        F.lit(status).alias("http_status"),
+        F.lit(None).cast("string").alias("retry_after"),
+        "xml",
+    ).where(F.col("chain") != "")

@@ -46,12 +46,15 @@ def is_object(line):
 def objects(listing: DataFrame, name: str) -> DataFrame:
     """Object lines as (listing, listed_at, line_no, modified, size, path)."""
     o = listing.where(is_object(F.col("line")))
-    stamp = F.concat_ws(" ", F.regexp_extract("line", _OBJECT, 1), F.regexp_extract("line", _OBJECT, 2))
+    # the listing prints UTC; an explicit offset keeps the session time zone out of it
+    stamp = F.concat_ws(
+        " ", F.regexp_extract("line", _OBJECT, 1), F.regexp_extract("line", _OBJECT, 2), F.lit("+00:00")
+    )
     return o.select(
         F.lit(name).alias("listing"),
         "listed_at",
         "line_no",
-        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm")).alias("modified"),
+        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm XXX")).alias("modified"),
         F.regexp_extract("line", _OBJECT, 3).try_cast("bigint").alias("size"),
         F.regexp_extract("line", _OBJECT, 4).alias("path"),
     )
@@ -75,3 +78,18 @@ def storage_usage(objs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("n_bytes")
     )
     return g
+
+
+def list_files(spark, uri: str, glob: str = "*") -> DataFrame:
+    """A storage prefix as a table of (path, length, modificationTime).
+
+    The file source lists and prunes the ``content`` column, so no object is
+    read; ``glob`` filters file names.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "true")
+        .load(uri)
+        .select("path", "length", "modificationTime")
+    )

@@ -14,14 +14,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give CPU-heavy per-row work (XML parsing) every core of the cluster.
 
     A scan of few, large files yields fewer splits than there are cores; its
-    rows are then redistributed round-robin.  Inputs that already have enough
-    splits (any large dataset) are returned as they are, without a shuffle.
+    rows are then hash-partitioned on ``keys`` (cheap, small columns).
+    Inputs that already have enough splits (any large dataset) are returned
+    as they are, without a shuffle.
     """
     want = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    return df.repartition(want)
+    return df.repartition(want, *keys) if keys else df.repartition(want)

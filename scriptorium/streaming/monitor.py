@@ -94,7 +94,7 @@ def stream_monitor(
     for source, landing in landings.items():
 
         def batch(df: DataFrame, batch_id: int, source=source) -> None:
-            rows = response_counters(spread(df), source)
+            rows = response_counters(spread(df, *landed.PAGE_KEY), source)
             target = f"{counters_path.rstrip('/')}/{source}"
             seen = _read_one(spark, target).select(*KEY)
             rows.join(seen, KEY, "left_anti").write.mode("append").parquet(target)
