@@ -10,7 +10,19 @@ lost executor from replaying earlier iterations.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import checkpoint_dir, materialize
+
+
+def _keep(df: DataFrame, key: str, parts: int, previous: DataFrame | None = None) -> DataFrame:
+    """Iterated state: checkpointed to the shared folder (bounded lineage, and
+    a lost executor does not replay earlier iterations), then hash-partitioned
+    on ``key`` and persisted, so the next iteration's join on that key reuses
+    the partitioning and never shuffles its other side (the edges)."""
+    checkpoint_dir(df.sparkSession)
+    out = df.checkpoint(eager=True).repartition(parts, key).persist()
+    if previous is not None:
+        previous.unpersist()
+    return out
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
@@ -20,9 +32,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     Min-label propagation with pointer jumping: a node takes the smallest
     label among itself and its neighbours, then the label of that label.
     """
+    parts = max(1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = materialize(und.where(F.col("src") != F.col("dst")).distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
+    # edges stay partitioned by source and labels by node: the join below
+    # then moves only the labels' side, never the edge list
+    und = _keep(und.where(F.col("src") != F.col("dst")).distinct(), "src", parts)
+    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct(), "node", parts)
     for _ in range(max_iter):
         offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
@@ -33,24 +48,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         jumped = merged.alias("m").join(
             merged.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left"
         ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
-        jumped = materialize(jumped)
+        jumped = _keep(jumped, "node", parts)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
-    return labels
+    und.unpersist()
+    return materialize(labels)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
              max_iter: int = 300) -> DataFrame:
     """Rank with uniform teleport and dangling mass spread over all nodes.
 
     ``nodes(node)``, ``edges(src, dst)`` distinct, no self loops.  Iterates
-    until the L1 change falls below ``tol``.  Edges are cached hash-partitioned
-    by source with their weight 1/out-degree; each iteration shuffles only the
-    rank vector.
+    until the L1 change falls below ``tol``.  Edges are checkpointed
+    hash-partitioned by source with their weight 1/out-degree, and ranks are
+    kept partitioned the same way, so each iteration shuffles only the
+    contributions (combined per destination on the map side), never the edges.
     """
     nodes = materialize(nodes.select("node").distinct())
     n = nodes.count()
@@ -58,15 +76,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("node", F.lit(0.0).alias("rank"))
     parts = max(1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    weighted = materialize(
-        edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")).repartition(parts, "src")
-    )
+    weighted = _keep(edges.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("k")).alias("w")), "src", parts)
     out_deg = nodes.join(deg.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("k", F.lit(0)).alias("k")
     )
-    ranks = materialize(out_deg.select("node", "k", F.lit(1.0 / n).alias("rank")).repartition(parts, "node"))
+    ranks = _keep(out_deg.select("node", "k", F.lit(1.0 / n).alias("rank")), "node", parts)
+    dangling = ranks.where(F.col("k") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = ranks.where(F.col("k") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
@@ -75,12 +91,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node", "k", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"),
         )
-        new = materialize(new.repartition(parts, "node"))
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new = _keep(new, "node", parts, previous=ranks)
+        s = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("k") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).first()
         ranks = new.drop("old")
-        if delta < tol:
+        dangling = s.dangling
+        if s.delta < tol:
             break
-    return ranks.select("node", "rank")
+    weighted.unpersist()
+    return materialize(ranks.select("node", "rank"))
 
 
 def reverse_reach(targets: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
