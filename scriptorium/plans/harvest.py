@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import datestamp_day
 from ..operators import responses as R
+from ..session import work_dir
 from ..sources.tables import read_table
 from .common import arxiv_pages, arxiv_stored, inspire_pages, inspire_stored
 
@@ -36,11 +37,18 @@ def page_status(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def invalid_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine report: responses without a usable payload, with the reason."""
-    return R.invalid_responses(inspire_pages(spark, root), "inspire").unionByName(
+def invalid_responses(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Quarantine report: responses without a usable payload, with the reason.
+
+    The report is written as a quarantine table (under ``quarantine_path``,
+    else a new folder of the checkpoint folder) and returned as read back.
+    """
+    report = R.invalid_responses(inspire_pages(spark, root), "inspire").unionByName(
         R.invalid_responses(arxiv_pages(spark, root), "arxiv")
     )
+    path = quarantine_path or work_dir(spark, "quarantine")
+    report.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def resume_points(spark: SparkSession, root: str) -> DataFrame:
