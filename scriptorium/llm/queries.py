@@ -1,10 +1,13 @@
 """The operators of this package applied to a folder of Parquet tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize, work_dir
 from ..sources.tables import read_table
-from . import decontaminate, quality, sharding, toxicity
+from . import decontaminate, packing, quality, sharding, tokenfiles, toxicity
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -58,3 +61,26 @@ def mixture_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_pieces(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document cut into pieces and packed into sequences of 2048 tokens.
+    ``tokenizers`` is the folder of the tokenizer files (TOKENIZER_DIR if not given)."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    cut = docs.select("doc_id", F.posexplode(packing.token_pieces("text", file, 0, 2048)).alias("piece", "own"))
+    pieces = materialize(cut.select("doc_id", "piece", "own.start", "own.length", F.crc32("own.ids").alias("ids_crc32")))
+    return packing.pack(pieces, 2048).select(
+        "doc_id", "piece", "start", F.col("length").cast("bigint").alias("length"), "ids_crc32", "sequence_id",
+        F.col("offset").cast("bigint").alias("offset"),
+    )
+
+
+def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents written as compressed token files and read back."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = work_dir(spark, "tokens")
+    tokenfiles.write_tokens(read_table(spark, root, "documents"), path, file, 2)
+    return tokenfiles.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )

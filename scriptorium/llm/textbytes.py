@@ -81,12 +81,14 @@ class Words:
 
 
 class WordFinder:
-    """Finds words of one byte class, compared without ASCII case."""
+    """Finds words of one byte class, compared without ASCII case unless
+    ``fold`` is false."""
 
-    def __init__(self, is_word: np.ndarray):
+    def __init__(self, is_word: np.ndarray, fold: bool = True):
         self.is_word = is_word
         value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-        value[65:91] = value[97:123]
+        if fold:
+            value[65:91] = value[97:123]
         self.value = value
         odd = 0x5851F42D4C957F2D
         self.power = self._powers(odd)
@@ -109,9 +111,9 @@ class WordFinder:
         after[:-1] = inside[1:]
         after[cut[cut > 0] - 1] = False
         ends = np.flatnonzero(inside & ~after) + 1
-        return Words(starts, ends, np.searchsorted(starts, offsets), self._hash(data, starts, ends))
+        return Words(starts, ends, np.searchsorted(starts, offsets), self.hash(data, starts, ends))
 
-    def _hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def hash(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Polynomial hash of each word from running sums over the bytes, taken
         in pieces so that a text of any length needs little memory."""
         at_start, at_end, back = (np.empty(len(starts), np.uint64) for _ in range(3))
