@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, work_dir
 from ..sources.tables import read_table
-from . import decontaminate, packing, quality, sharding, tokenfiles, toxicity
+from . import decontaminate, language, packing, quality, sharding, tokenfiles, toxicity
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +84,13 @@ def token_file_index(spark: SparkSession, root: str, tokenizers: str | None = No
     return tokenfiles.read_tokens(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document, from models of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = read_table(spark, root, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
+    return language.score_texts(docs, "train").select(
+        "doc_id", "held_out", F.col("n_words").alias("n_tokens"), "n_known", F.col("train_words").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), F.col("tree_score").alias("score"), "n_bytes",
+    )

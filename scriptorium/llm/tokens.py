@@ -6,13 +6,12 @@ per worker and its ids are copied to every place where it stands.
 
 import os
 import re
-import sys
-from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 
-from .textbytes import WordFinder, not_white, text_blocks
+from .textbytes import WordFinder, WordTable, not_white, text_blocks
+from .worker import shared
 
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED = 2_000_000
@@ -31,42 +30,6 @@ _BYTE_CHARS = {b: b for b in _SHOWN} | {
 }
 
 
-class WordTable:
-    """Numbers of 64-bit keys, in the order they were added: a hash table with
-    linear probing that looks up whole arrays."""
-
-    def __init__(self, most: int):
-        self.mask = np.uint64((1 << (2 * most - 1).bit_length()) - 1)
-        self.keys = np.zeros(int(self.mask) + 1, np.uint64)
-        self.numbers = np.full(int(self.mask) + 1, -1, np.int32)
-        self.count = 0
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key, -1 for those not in the table."""
-        slots = keys & self.mask
-        out = np.where(self.keys[slots] == keys, self.numbers[slots], -1)
-        open_ = np.flatnonzero((out < 0) & (self.numbers[slots] >= 0))
-        while len(open_):
-            slots[open_] = slots[open_] + np.uint64(1) & self.mask
-            own = slots[open_]
-            same = (self.keys[own] == keys[open_]) & (self.numbers[own] >= 0)
-            out[open_[same]] = self.numbers[own[same]]
-            open_ = open_[~same & (self.numbers[own] >= 0)]
-        return out
-
-    def add(self, keys: np.ndarray) -> None:
-        """Add distinct keys that the table does not hold yet."""
-        numbers = np.arange(self.count, self.count + len(keys), dtype=np.int32)
-        self.count += len(keys)
-        slots = keys & self.mask
-        while len(keys):
-            free = self.numbers[slots] < 0
-            self.numbers[slots[free]] = numbers[free]
-            self.keys[slots[free]] = keys[free]
-            rest = self.numbers[slots] != numbers
-            keys, numbers, slots = keys[rest], numbers[rest], slots[rest] + np.uint64(1) & self.mask
-
-
 class TokenEncoder:
     """Encodes texts with a byte-pair tokenizer whose splitting rule never joins
     text across the start of white space, or across the end of a run of ASCII
@@ -168,7 +131,4 @@ class TokenEncoder:
 
 def encoder(path: str) -> TokenEncoder:
     """The encoder for ``path`` that all tasks of a Python worker share."""
-    shared = sys.modules.setdefault("scriptorium_worker", ModuleType("scriptorium_worker"))
-    if path not in vars(shared):
-        setattr(shared, path, TokenEncoder(path))
-    return getattr(shared, path)
+    return shared(f"encoder {path}", lambda: TokenEncoder(path))
