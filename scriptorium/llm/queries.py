@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, work_dir
 from ..sources.tables import read_table
-from . import decontaminate, language, packing, quality, sharding, tokenfiles, toxicity
+from . import decontaminate, jaccard, language, packing, quality, sharding, tokenfiles, toxicity
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -94,3 +94,8 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "held_out", F.col("n_words").alias("n_tokens"), "n_known", F.col("train_words").alias("train_tokens"),
         F.col("word_score").alias("base_score"), F.col("tree_score").alias("score"), "n_bytes",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return jaccard.similar_groups(read_table(spark, root, "documents"))
