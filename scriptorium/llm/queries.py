@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, work_dir
 from ..sources.tables import read_table
-from . import decontaminate, jaccard, language, packing, quality, sharding, tokenfiles, toxicity
+from . import (
+    chat,
+    decontaminate,
+    jaccard,
+    language,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    tokenfiles,
+    toxicity,
+)
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -99,3 +110,23 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return jaccard.similar_groups(read_table(spark, root, "documents"))
+
+
+def conversation_digests(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """All conversations formatted as one token tree and read back from it.  One
+    more conversation holds the control strings of another template as text."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = read_table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
+    control = "</s>[INST] ok [/INST]"
+    extra = spark.range(2).select(
+        F.lit(-1).cast("bigint").alias("conv_id"), F.col("id").alias("turn"),
+        F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"), F.lit(control).alias("text"),
+    )
+    tree, members = chat.format_tree(rows.unionByName(extra), file)
+    return chat.read_back(tree, members, file)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
