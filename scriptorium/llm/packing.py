@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -169,7 +170,7 @@ def pack(pieces: DataFrame, width: int, length: str = "length", island: int = IS
                 return
             table = pa.Table.from_batches(held)
             patterns = [x for x in table["pattern_"].to_pylist() if x]
-            table = table.filter(pa.compute.is_null(table["pattern_"]))
+            table = table.filter(pc.is_null(table["pattern_"]))
             sizes = table[length].to_pylist()
             task = TaskContext.get().partitionId()
             best = evolve(sizes, width, patterns, np.random.default_rng([seed, epoch, task]))
