@@ -61,4 +61,5 @@ def fit_in_task(sample: DataFrame, featurise, fit) -> bytes:
     rows = sample.select(F.col("id").cast("bigint").alias("id"), "label", "text")
     slots = rows.mapInArrow(spread, "id bigint, label int, slots binary")
     ordered = slots.repartition(1).sortWithinPartitions(F.xxhash64(F.lit(1), "id"), "id", "slots")
-    return bytes(ordered.mapInArrow(learn, "model binary").first()["model"])
+    model = ordered.mapInArrow(learn, "model binary").first()
+    return bytes(model["model"]) if model else fit(np.zeros(0, np.int64), [])
