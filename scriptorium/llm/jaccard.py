@@ -29,7 +29,9 @@ WORDS = 5
 #: Similarity as a fraction of whole numbers.
 NUMERATOR, DENOMINATOR = 4, 5
 #: Part of the hash space that step 1 looks at, and shingles it wants of a text.
-REGION, REGION_SHINGLES = 0.3, 100
+REGION, REGION_SHINGLES = 0.25, 100
+#: Most ids of remaining texts that are broadcast to fetch them.
+BROADCAST_IDS = 1_000_000
 #: Sets in one tree.  A larger cluster is joined block by block.
 BLOCK = 2_000
 #: Depths at which trees branch.
@@ -280,7 +282,9 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         <= F.col("n") * (DENOMINATOR - NUMERATOR)
     )
     chosen = open_.join(classes, same).where("id = first").select("id").distinct()
-    texts = texts.join(chosen, "id").dropDuplicates(["id"])
+    chosen = materialize(chosen)
+    few = chosen.count() <= BROADCAST_IDS  # else both sides are shuffled
+    texts = texts.join(F.broadcast(chosen) if few else chosen, "id").dropDuplicates(["id"])
     ordered = materialize(_ordered_sets(texts))
     links = _links(ordered)
     groups = connected(links)
