@@ -269,7 +269,7 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
         if level["count"] > rest:
             break
         rest, least = rest - level["count"], level.n
-    often = words.where(F.col("n") >= (least or 0)).select("key", "n").toPandas() if least else None
+    often = words.where(F.col("n") >= (least or 0)).select("key", "n").toArrow() if least else None
     keys = often["key"].to_numpy().view(np.uint64) if least else np.zeros(0, np.uint64)
     order = np.argsort(keys)
     frequent = spark.sparkContext.broadcast((keys[order], often["n"].to_numpy()[order] if least else keys))

@@ -52,6 +52,8 @@ def usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = pa.concat_arrays(column.chunks)
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
@@ -155,9 +157,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id",
 
     found = None
     for part in range(passes):
-        rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part).toPandas()
+        rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == part).toArrow()
         if len(rows):
-            shared = spark.sparkContext.broadcast((rows["id"].to_numpy(), np.stack(rows["v"].to_numpy())))
+            shared = spark.sparkContext.broadcast((rows["id"].to_numpy(), _matrix(rows["v"].combine_chunks())))
             own = index.mapInArrow(search(shared), "query_id bigint, vec_id bigint, score double")
             found = own if found is None else found.union(own)
     if found is None:
