@@ -56,6 +56,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         labels = jumped
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are still changing after {max_iter} iterations")
     und.unpersist()
     return materialize(labels)
 
@@ -100,6 +102,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         dangling = s.dangling
         if s.delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks are still changing by {s.delta} after {max_iter} iterations")
     weighted.unpersist()
     return materialize(ranks.select("node", "rank"))
 
@@ -149,4 +153,6 @@ def bipartite_distances(source: DataFrame, memberships: DataFrame, max_iter: int
             break
         seen = materialize(seen.unionByName(fresh))
         frontier = fresh
+    else:
+        raise RuntimeError(f"members are still being reached after {max_iter} levels")
     return seen

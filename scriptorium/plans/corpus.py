@@ -79,9 +79,11 @@ def extract_pdf_text(spark: SparkSession, root: str) -> DataFrame:
     converter, with failures isolated per file, and the stamp decision."""
     t = extract_text(_members(spark, root))
     decided = CO.classify_by_stamp(
-        t.select(F.col("member").alias("path"), F.lit(None).cast("timestamp").alias("extracted_at"), "text")
+        t.select(F.concat_ws("#", "chunk_url", "pos").alias("path"), F.lit(None).cast("timestamp").alias("extracted_at"), "text")
     )
-    return t.join(decided.select(F.col("path").alias("member"), "has_stamp", "in_category"), "member").select(
+    # a member name can occur in several chunks, so rows meet on chunk and position
+    decided = decided.select("path", "has_stamp", "in_category")
+    return t.withColumn("path", F.concat_ws("#", "chunk_url", "pos")).join(decided, "path").select(
         "chunk_url", "pos", "member", "text", "error", "has_stamp", "in_category"
     ).dropDuplicates(["chunk_url", "pos"])
 

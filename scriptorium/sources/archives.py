@@ -9,7 +9,9 @@ that Arrow knows works as a destination.
 import bz2
 import io
 import posixpath
+import re
 import tarfile
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -107,8 +109,13 @@ RECEIPT_SCHEMA = pa.schema(
 MAX_ATTEMPTS = 3
 
 
+def storage_uri(uri: str) -> str:
+    """``uri`` as Arrow names it: Spark's ``s3a://`` and ``s3n://`` are ``s3://``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _filesystem(uri: str):
-    return pafs.FileSystem.from_uri(uri)
+    return pafs.FileSystem.from_uri(storage_uri(uri))
 
 
 def write_object(uri: str, data: bytes, attempts: int = MAX_ATTEMPTS, opener=None) -> tuple[bool, int, str | None]:
@@ -168,7 +175,7 @@ def write_bundles(files: DataFrame, dest: str) -> DataFrame:
     )
 
     def run(batches):
-        state = {"group": None, "tar": None, "raw": None, "bz": None, "n": 0, "last": None, "skip": False, "path": None}
+        state = {"group": None, "tar": None, "raw": None, "bz": None, "n": 0, "last": None, "skip": False, "path": None, "part": None}
         done = []
 
         def close():
@@ -178,6 +185,8 @@ def write_bundles(files: DataFrame, dest: str) -> DataFrame:
                 state["tar"].close()
                 state["bz"].close()
                 state["raw"].close()
+                fs, p = _filesystem(state["path"])
+                fs.move(state["part"], p)
             done.append((state["group"], state["path"], state["n"]))
 
         def open_group(g):
@@ -191,7 +200,9 @@ def write_bundles(files: DataFrame, dest: str) -> DataFrame:
             parent = posixpath.dirname(p)
             if parent:
                 fs.create_dir(parent, recursive=True)
-            state["raw"] = fs.open_output_stream(p)
+            # only a finished bundle gets its name, so a retry starts afresh
+            state["part"] = f"{p}.{uuid.uuid4().hex}.part"
+            state["raw"] = fs.open_output_stream(state["part"])
             state["bz"] = bz2.BZ2File(state["raw"], "wb")
             state["tar"] = tarfile.open(fileobj=state["bz"], mode="w|")
 

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RETRY_AFTER = 30
-MAX_RETRIES = 20
 LANDED_DDL = (
     "chain string, page_seq bigint, fetched_at timestamp, request_url string, "
     "http_status int, retry_after string, xml string"
@@ -100,8 +99,12 @@ def _retry_after(headers: dict) -> tuple[str | None, float]:
 
 
 def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
-           max_retries: int = MAX_RETRIES, single: bool = False, first_seq: int = 0) -> Iterator[tuple]:
-    """Landed rows of one chain, starting at ``url``."""
+           max_retries: int | None = None, single: bool = False, first_seq: int = 0) -> Iterator[tuple]:
+    """Landed rows of one chain, starting at ``url``.
+
+    A throttled request (503) is repeated until it succeeds, or ``max_retries``
+    times when given; the chain then ends with the landed 503.
+    """
     seq, retries = first_seq, 0
     while url:
         try:
@@ -113,7 +116,7 @@ def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
         yield (chain, seq, now, url, r.status, raw, r.body)
         if r.status == 503:
             retries += 1
-            if retries > max_retries:
+            if max_retries is not None and retries > max_retries:
                 return
             sleep(wait)
             continue
@@ -128,7 +131,7 @@ def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
 
 
 def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport], sleep=time.sleep,
-                parallelism: int | None = None, max_retries: int = MAX_RETRIES) -> DataFrame:
+                parallelism: int | None = None, max_retries: int | None = None) -> DataFrame:
     """Land the pages of each window row.
 
     ``windows``: chain, base_url, metadata_prefix, set_spec, from_date,
@@ -159,7 +162,7 @@ def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport],
 
 
 def fetch_records(requests: DataFrame, transport_factory: Callable[[], Transport], sleep=time.sleep,
-                  parallelism: int | None = None, max_retries: int = MAX_RETRIES) -> DataFrame:
+                  parallelism: int | None = None, max_retries: int | None = None) -> DataFrame:
     """Land one GetRecord response per request row (chain, base_url,
     metadata_prefix, identifier)."""
     w = requests.select("chain", "base_url", "metadata_prefix", "identifier")

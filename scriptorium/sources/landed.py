@@ -89,12 +89,13 @@ def arrival(c_fetched: str = "fetched_at") -> Column:
 _FILE_NAME = r"^(.*)__([0-9]+)\.xml$"
 
 
-def scan_files(spark, path: str, status: int = 200) -> DataFrame:
+def scan_files(spark, path: str, status: int = 200, request: str = "verb=ListRecords") -> DataFrame:
     """Landed-page rows from saved XML response files, one row per file.
 
     ``chain`` and ``page_seq`` come from the file name ``<chain>__<n>.xml``;
     ``fetched_at`` is the file's modification time.  The body is read whole
-    (``wholetext``), never split into lines.
+    (``wholetext``), never split into lines.  ``request`` is the request that
+    the files answer; loads take rows of ``verb=ListRecords``.
     """
     raw = spark.read.text(path, wholetext=True).select(
         F.col("value").alias("xml"),
@@ -105,7 +106,7 @@ def scan_files(spark, path: str, status: int = 200) -> DataFrame:
         F.regexp_extract("name", _FILE_NAME, 1).alias("chain"),
         F.regexp_extract("name", _FILE_NAME, 2).cast("bigint").alias("page_seq"),
         "fetched_at",
-        F.lit(None).cast("string").alias("request_url"),
+        F.lit(request).alias("request_url"),
         F.lit(status).alias("http_status"),
         F.lit(None).cast("string").alias("retry_after"),
         "xml",

@@ -3,12 +3,15 @@
 import os
 
 from pages import AUTHOR, THEORY, inspire_page, marc_record
+import pytest
 from pyspark.sql import functions as F
 
 from scriptorium import schemas
 from scriptorium.operators import inspire as IN
+from scriptorium.operators import graph, loads
+from scriptorium.operators.catalog import Catalog
 from scriptorium.operators.responses import in_set
-from scriptorium.sources import landed
+from scriptorium.sources import archives, fetch, landed
 from scriptorium.sources.listing import list_files
 
 
@@ -20,7 +23,7 @@ def test_scan_saved_responses(spark, tmp_path):
     (d / "notes.txt").write_text("not a response")
     pages = landed.scan_files(spark, str(d))
     assert sorted((r.chain, r.page_seq) for r in pages.collect()) == [("w1", 0), ("w1", 1)]
-    got = IN.first_accepted(IN.classify(IN.list_records(pages.withColumn("request_url", F.lit("x?verb=ListRecords")))))
+    got = IN.first_accepted(IN.classify(IN.list_records(pages)))
     assert sorted(r.id for r in got.collect()) == ["1", "2"]
 
 
@@ -35,3 +38,32 @@ def test_list_files_prunes_content(spark, tmp_path):
 def test_set_filter(spark):
     df = spark.createDataFrame([(["physics:hep-th", "physics:hep-ph"],), (["math"],), (None,)], f"s {schemas.TEXT}")
     assert [r.ok for r in df.select(in_set(F.col("s"), "physics:hep-th").alias("ok")).collect()] == [True, False, False]
+
+
+def test_throttled_requests_are_repeated_without_limit():
+    answers = [fetch.Response(503, None, {"Retry-After": "1"})] * 25 + [fetch.Response(200, "<OAI-PMH/>")]
+    waits = []
+    rows = list(fetch.follow("c", "u?verb=ListRecords", "u", lambda url: answers.pop(0), waits.append))
+    assert [r[4] for r in rows] == [503] * 25 + [200] and len(waits) == 25
+
+
+def test_unfinished_components_raise(spark):
+    nodes = spark.range(40).select(F.col("id").cast("string").alias("node"))
+    path = spark.range(39).select(F.col("id").cast("string").alias("src"), (F.col("id") + 1).cast("string").alias("dst"))
+    with pytest.raises(RuntimeError, match="still changing"):
+        graph.connected_components(nodes, path, max_iter=1)
+
+
+def test_spark_names_of_s3_storage_are_writable():
+    assert archives.storage_uri("s3a://bucket/a/s3a.pdf") == "s3://bucket/a/s3a.pdf"
+
+
+def test_repeated_load_sets_nothing_aside_again(spark, tmp_path):
+    landing = tmp_path / "landed"
+    landing.mkdir()
+    (landing / "w1__0.xml").write_text(inspire_page(marc_record("1", [THEORY, AUTHOR])))
+    (landing / "w1__1.xml").write_text("<OAI-PMH><cut off")  # made-up broken response
+    pages = landed.scan_files(spark, str(landing))
+    for _ in range(2):
+        result = loads.load_inspire(Catalog(spark, str(tmp_path / "catalog")), pages)
+        assert result.set_aside.count() == 1
