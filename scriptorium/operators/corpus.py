@@ -27,19 +27,18 @@ def route(files: DataFrame, catalog_ids: DataFrame, category: str = DEFAULT_CATE
     """
     base = basename(F.col("member"))
     old_style = base.rlike(r"^[A-Za-z]")
-    tagged = files.withColumn("_old", old_style).withColumn(
-        "paper_id", F.when(~F.col("_old"), strip_first_pdf(base))
-    )
-    ids = catalog_ids.select(F.col("id").alias("paper_id")).distinct().withColumn("_known", F.lit(True))
-    new = tagged.where(~F.col("_old")).join(ids, "paper_id", "left").withColumn(
-        "in_category", F.coalesce("_known", F.lit(False))
-    ).drop("_known")
-    old = tagged.where(F.col("_old")).withColumn(
-        "in_category", base.rlike("^" + quote_regex(category) + "[0-9]")
-    )
+    # every file takes part in the join under its own name, so the files are
+    # unpacked once and old-style ones do not meet under one NULL key
+    ids = catalog_ids.select(F.col("id").alias("_name")).distinct().withColumn("_known", F.lit(True))
+    named = files.withColumn("_name", strip_first_pdf(base)).join(ids, "_name", "left")
+    by_name = base.rlike("^" + quote_regex(category) + "[0-9]")
     keep = "keep" if save_locally else "upload"
-    both = new.unionByName(old).drop("_old")
-    return both.withColumn("action", F.when(F.col("in_category"), keep).otherwise("drop"))
+    return (
+        named.withColumn("paper_id", F.when(~old_style, F.col("_name")))
+        .withColumn("in_category", F.when(old_style, by_name).otherwise(F.coalesce("_known", F.lit(False))))
+        .withColumn("action", F.when(F.col("in_category"), keep).otherwise("drop"))
+        .drop("_name", "_known")
+    )
 
 
 def upload_plan(routed: DataFrame, dest: str) -> DataFrame:
@@ -111,6 +110,21 @@ def months_to_bundle(closed: DataFrame, staged: DataFrame, bundled: DataFrame) -
     return closed.join(has_pdf, "group_id", "left_semi").join(bundled, "group_id", "left_anti")
 
 
+def month_progress(manifest: DataFrame, ledger: DataFrame, bundled: DataFrame) -> DataFrame:
+    """Per month of the listed chunks: how many are listed, recorded in the
+    ledger, and in a bundle.  Urls that name no month share the NULL month."""
+    recorded = ledger.select("chunk_url", F.lit(1).alias("recorded")).distinct()
+    chunks = manifest.select("chunk_url").distinct().join(recorded, "chunk_url", "left")
+    months = chunks.groupBy(chunk_key(F.col("chunk_url")).getField("group_id").alias("group_id")).agg(
+        F.count(F.lit(1)).alias("n_listed"), F.count("recorded").alias("n_recorded")
+    )
+    done = bundled.select("group_id", F.lit(True).alias("bundled"))
+    return months.join(done, "group_id", "left").select(
+        "group_id", "n_listed", "n_recorded",
+        F.when(F.col("bundled"), F.col("n_recorded")).otherwise(0).alias("n_bundled"),
+    )
+
+
 def mirror_manifest(mirror_listing: DataFrame) -> DataFrame:
     """Published PDFs of the mirror listing: listed_at, line_no, line, url, id."""
     pdf = mirror_listing.where(F.col("line").endswith(".pdf"))

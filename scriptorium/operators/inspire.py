@@ -141,6 +141,35 @@ def first_accepted(classified: DataFrame) -> DataFrame:
     return best.select("paper.*")
 
 
+def changed_since_stored(classified: DataFrame) -> DataFrame:
+    """Stored papers whose latest version has another title, abstract or list
+    of references (in any order) than the version that a load stores.
+
+    The latest version is the last arrival with a MARC record that is no delete
+    notice, accepted or not.  Both versions come out of one aggregate.
+    """
+    head = F.col("parts.head")
+    version = F.struct(
+        M.marc_first(head, "245", "a").alias("title"),
+        M.marc_first(head, "520", "a").alias("abstract"),
+        F.array_sort(M.marc_all(F.col("parts.refs"), "999", "0")).alias("references"),
+        "datestamp",
+    )
+    versions = classified.where(~F.col("is_deleted") & F.col("parts").isNotNull() & F.col("id").isNotNull()).select(
+        "id", _ORD, F.when(F.col("rejection").isNull(), F.col(_ORD)).alias("accepted"), version.alias("version")
+    )
+    both = versions.groupBy("id").agg(
+        F.min_by("version", "accepted").alias("old"), F.max_by("version", _ORD).alias("new"), F.min("accepted").alias("accepted")
+    )
+    parts = ("title", "abstract", "references")
+    changed = [(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))).alias(f"{c}_changed") for c in parts]
+    return (
+        both.where(F.col("accepted").isNotNull())
+        .select("id", *changed, F.col("old.datestamp").alias("stored_datestamp"), F.col("new.datestamp").alias("latest_datestamp"))
+        .where(" or ".join(f"{c}_changed" for c in parts))
+    )
+
+
 def dispositions(classified: DataFrame, stored_ids: DataFrame | None = None) -> DataFrame:
     """What a load would do with each record, without writing anything.
 

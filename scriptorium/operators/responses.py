@@ -4,7 +4,7 @@ All of them parse each body once with a narrow schema and deduplicate the
 small derived rows, never the raw XML.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -55,18 +55,21 @@ def invalid_responses(pages: DataFrame, source: str, verb: str | None = None) ->
     """Responses without a usable payload, with the first reason that applies:
     ``http_<status>``, ``empty``, ``unparsable`` or ``oai_<code>``.
 
-    ``verb`` restricts the check to requests of that OAI verb.
+    ``verb`` restricts the check to requests of that OAI verb.  For
+    ``ListRecords``, a well-formed body that holds neither a list nor an error
+    has the reason ``other``.
     """
     if verb:
         pages = pages.where(F.col("request_url").contains(f"verb={verb}"))
-    err = f"struct<error:{schemas.ERROR},_corrupt_record:string>"
+    lists = verb == "ListRecords"
+    schema = schemas.STATUS_PAGE if lists else f"struct<error:{schemas.ERROR},_corrupt_record:string>"
     parsed = pages.select(
         *landed.PAGE_KEY,
         "http_status",
         "retry_after",
         "xml",
         F.explode(
-            F.array(F.when(F.col("http_status") == 200, landed.parse(F.col("xml"), err)))
+            F.array(F.when(F.col("http_status") == 200, landed.parse(F.col("xml"), schema)))
         ).alias("page"),
     )
     xml = F.col("xml")
@@ -77,6 +80,8 @@ def invalid_responses(pages: DataFrame, source: str, verb: str | None = None) ->
         .when(F.col("page._corrupt_record").isNotNull(), "unparsable")
         .when(code.isNotNull(), F.concat(F.lit("oai_"), code))
     )
+    if lists:
+        reason = reason.when(F.col("page.ListRecords").isNull(), "other")
     out = parsed.select(
         F.lit(source).alias("source"),
         *landed.PAGE_KEY,
@@ -96,6 +101,7 @@ def _header_rows(recs: DataFrame, paper_id: Column, source: str) -> DataFrame:
         F.col("record.header._status").eqNullSafe("deleted").alias("deleted"),
         paper_id.alias("paper_id"),
         F.lit("ListRecords").alias("verb"),
+        F.col("record.header.setSpec").alias("set_specs"),
     )
 
 
@@ -117,6 +123,7 @@ def explode_inspire(pages: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"),
         M.marc_first(first, "001").alias("paper_id"),
         F.lit("GetRecord").alias("verb"),
+        F.lit(None).cast("array<string>").alias("set_specs"),
     )
     return rows.unionByName(singles)
 
@@ -154,19 +161,22 @@ def record_redeliveries(rows: DataFrame) -> DataFrame:
     return g.where(F.col("n_deliveries") >= 2)
 
 
-def resume_points(status: DataFrame) -> DataFrame:
+def chain_ends(status: DataFrame) -> DataFrame:
     """Where each chain stands, from its last page (greatest page_seq, then
     latest fetch): finished, restart (expired token), error, refetch
     (unparsable) or resume (with the token to send).
 
-    One aggregate per chain with map-side partial results, so a chain holding
-    a large share of all pages is not sorted in one task.
+    ``status`` is :func:`page_status` with urls.  Besides the state come
+    ``last_seq``, the urls of the first and last page, and ``first_fetch``, the
+    earliest fetch.  One aggregate per chain with map-side partial results, so a
+    chain holding a large share of all pages is not sorted in one task.
     """
     order = F.struct("page_seq", "fetched_at")
-    last_page = F.struct("parse_ok", "token", "error_code")
+    last_page = F.struct("parse_ok", "token", "error_code", "page_seq", "request_url")
     g = status.groupBy("source", "chain").agg(
         F.max_by(last_page, order).alias("last"),
         F.min_by("request_url", order).alias("first_url"),
+        F.min("fetched_at").alias("first_fetch"),
     )
     code = F.col("last.error_code")
     state = (
@@ -182,12 +192,139 @@ def resume_points(status: DataFrame) -> DataFrame:
         "chain",
         state.alias("state"),
         F.when(state == "resume", F.col("last.token")).alias("token"),
-        F.nullif(F.regexp_extract("first_url", r"[?&]from=([^&]*)", 1), F.lit("")).alias(
-            "window_from"
-        ),
+        F.col("last.page_seq").alias("last_seq"),
+        F.col("last.request_url").alias("last_url"),
+        "first_url",
+        "first_fetch",
+    )
+
+
+def url_value(url: Column, name: str) -> Column:
+    """Raw value of query parameter ``name``; NULL when absent or empty."""
+    return F.nullif(F.regexp_extract(url, f"[?&]{name}=([^&]*)", 1), F.lit(""))
+
+
+def _decoded(value: Column) -> Column:
+    """``value`` without percent codes; a plus sign stays one, and a value with
+    broken codes stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(value, F.lit("+"), F.lit("%2B"))), value)
+
+
+def resume_points(status: DataFrame) -> DataFrame:
+    """State of each chain, the token to resume with, and the start of its window."""
+    return chain_ends(status).select(
+        "source", "chain", "state", "token", url_value(F.col("first_url"), "from").alias("window_from")
+    )
+
+
+def unanswered_chains(pages: DataFrame, source: str) -> DataFrame:
+    """Chains whose list requests never got status 200, with their latest request."""
+    g = pages.where(landed.is_list_request(F.col("request_url"))).groupBy("chain").agg(
+        F.max(F.col("http_status") == 200).alias("answered"),
+        F.max_by(F.struct("page_seq", "request_url"), F.struct("fetched_at", "page_seq")).alias("last"),
+    )
+    return g.where(~F.col("answered")).select(
+        F.lit(source).alias("source"), "chain", F.col("last.page_seq").alias("last_seq"),
+        F.col("last.request_url").alias("last_url"),
+    )
+
+
+def next_requests(ends: DataFrame, unanswered: DataFrame, sources: DataFrame, starts: DataFrame) -> DataFrame:
+    """Requests that continue the harvest, as windows for the page fetcher.
+
+    Each unfinished chain of ``ends`` (:func:`chain_ends`) goes on with its
+    saved token, or from its window's start when the token has expired.  A page
+    that failed, and the latest request of an ``unanswered`` chain, is asked for
+    again.  A source with nothing to continue begins a new window (no chain) at
+    its date in ``starts``, and so does a request with neither token nor date.
+    """
+    resume, restart = F.col("state") == "resume", F.col("state") == "restart"
+    request = F.when(restart, F.col("first_url")).otherwise(F.col("last_url"))
+    open_chains = ends.where(F.col("state") != "finished").select(
+        "source",
+        "chain",
+        F.when(resume, F.col("token")).when(~restart, _decoded(url_value(F.col("last_url"), "resumptionToken"))).alias("token"),
+        F.when(~resume, request).alias("request"),
+        (F.col("last_seq") + F.when(resume | restart, 1).otherwise(0)).alias("first_seq"),
     )
+    retried = unanswered.select(
+        "source",
+        "chain",
+        _decoded(url_value(F.col("last_url"), "resumptionToken")).alias("token"),
+        F.col("last_url").alias("request"),
+        F.col("last_seq").alias("first_seq"),
+    )
+    going_on = open_chains.unionByName(retried)
+    # sources are a handful of configured endpoints
+    settings = F.broadcast(sources.join(starts, "source"))
+    rows = settings.join(going_on, "source", "left")
+    dated = F.col("token").isNull()
+    start = _decoded(url_value(F.col("request"), "from"))
+    return rows.select(
+        "source",
+        "chain",
+        "base_url",
+        "set_spec",
+        "metadata_prefix",
+        F.when(dated, F.coalesce(start, F.col("start_date"))).alias("from_date"),
+        F.when(dated & start.isNotNull(), _decoded(url_value(F.col("request"), "until"))).alias("until_date"),
+        "token",
+        F.coalesce("first_seq", F.lit(0)).cast("bigint").alias("first_seq"),
+    )
+
+
+def _day(text: Column) -> Column:
+    """The date that a datestamp begins with; NULL when it is none."""
+    day = F.substring_index(text, "T", 1)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), day.try_cast("date"))
+
+
+def uncovered_days(ends: DataFrame, sources: DataFrame, today: str) -> DataFrame:
+    """Runs of datestamp days that no finished chain covers, per source, between
+    its earliest datestamp and ``today``.
 
+    A finished chain covers its window up to the day before its first fetch, as
+    the day of the fetch was not over.  Windows are first merged per starting
+    day, so the ordered pass sees at most one row per calendar day.
+    """
+    last_day = F.date_from_unix_date(F.floor(F.unix_seconds("first_fetch") / 86400).cast("int") - 1)
+    windows = ends.where(F.col("state") == "finished").select(
+        "source",
+        _day(_decoded(url_value(F.col("first_url"), "from"))).alias("first"),
+        F.least(last_day, _day(_decoded(url_value(F.col("first_url"), "until")))).alias("last"),
+    )
+    merged = windows.where(F.col("first") <= F.col("last")).groupBy("source", "first").agg(F.max("last").alias("last"))
+    end = F.date_add(F.lit(today).cast("date"), 1)
+    # a window that begins after today closes the last run
+    closing = sources.select("source", end.alias("first"), end.alias("last"))
+    before = Window.partitionBy("source").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    spans = merged.unionByName(closing).withColumn("covered", F.max("last").over(before))
+    earliest = sources.select("source", _day(F.col("earliest_datestamp")).alias("earliest"))
+    gaps = spans.join(F.broadcast(earliest), "source").select(
+        "source",
+        F.greatest("earliest", F.date_add("covered", 1)).alias("from_date"),
+        F.least(F.date_sub("first", 1), F.lit(today).cast("date")).alias("until_date"),
+    )
+    return gaps.where(F.col("from_date") <= F.col("until_date")).withColumn(
+        "n_days", (F.datediff("until_date", "from_date") + 1).cast("bigint")
+    )
+
+
+def in_set(set_specs: Column, set_spec: str | Column) -> Column:
+    """A record header lists ``set_spec``, or a subset of it, among its setSpec values."""
+    wanted = F.lit(set_spec) if isinstance(set_spec, str) else set_spec
+    inside = F.exists(set_specs, lambda s: (s == wanted) | s.startswith(F.concat(wanted, F.lit(":"))))
+    return F.coalesce(inside, F.lit(False))
 
-def in_set(set_specs: Column, set_spec: str) -> Column:
-    """A record header lists ``set_spec`` among its setSpec values."""
-    return F.coalesce(F.exists(set_specs, lambda s: s == F.lit(set_spec)), F.lit(False))
+
+def latest_by_set(rows: DataFrame, sets: list[str]) -> DataFrame:
+    """Listed records of each OAI set in their latest delivered state, deletions
+    included.  A record that has left a set is not listed there."""
+    state = F.struct("datestamp", "deleted", "paper_id", "set_specs")
+    latest = rows.where((F.col("verb") == "ListRecords") & F.col("identifier").isNotNull()).groupBy(
+        "source", "identifier"
+    ).agg(F.max_by(state, F.struct("fetched_at", "chain", "page_seq", "pos")).alias("r"))
+    each = latest.select("source", "identifier", "r.*", F.explode(F.array(*map(F.lit, sets))).alias("set_spec"))
+    return each.where(in_set(F.col("set_specs"), F.col("set_spec"))).select(
+        "set_spec", "source", "identifier", "datestamp", "deleted", "paper_id"
+    )

@@ -132,10 +132,10 @@ def closed_months(spark: SparkSession, root: str, include_all: bool = False) ->
     return CO.closed_groups(_table(spark, root, "chunk_ledger"), include_all)
 
 
-def _months_to_bundle(spark, root):
+def _months_to_bundle(spark, root, include_all=False):
     ledger = _table(spark, root, "chunk_ledger")
     staged = CO.staged_files(_routed(spark, root), ledger)
-    closed = CO.closed_groups(ledger)
+    closed = CO.closed_groups(ledger, include_all)
     return CO.months_to_bundle(closed, staged, CO.bundled_months(_table(spark, root, "mirror_listing"))), staged
 
 
@@ -144,10 +144,13 @@ def months_to_bundle(spark: SparkSession, root: str) -> DataFrame:
     return _months_to_bundle(spark, root)[0]
 
 
-def bundle_months(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Pack each month to bundle into ``dest + month + '.tbz'``; report bundles."""
+def bundle_months(
+    spark: SparkSession, root: str, dest: str | None = None, include_all: bool = False
+) -> DataFrame:
+    """Pack each month to bundle into ``dest + month + '.tbz'``; report bundles.
+    ``include_all`` takes the last month too, which may still be open."""
     dest = dest or posixpath.join(work_dir(spark, "bundles"), "")
-    months, staged = _months_to_bundle(spark, root)
+    months, staged = _months_to_bundle(spark, root, include_all)
     files = (
         staged.where(F.col("member").endswith(".pdf"))
         .join(months, "group_id", "left_semi")
@@ -157,6 +160,20 @@ def bundle_months(spark: SparkSession, root: str, dest: str | None = None) -> Da
     return materialize(AR.write_bundles(with_bytes, dest))
 
 
+def bundle_all_months(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """The final bundling run: every recorded month, the last one included."""
+    return bundle_months(spark, root, dest, include_all=True)
+
+
+def category_ledger_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of the source listing: chunks listed, recorded and bundled."""
+    return CO.month_progress(
+        LS.chunk_manifest(_table(spark, root, "source_listing")),
+        _table(spark, root, "chunk_ledger"),
+        CO.bundled_months(_table(spark, root, "mirror_listing")),
+    )
+
+
 def corpus_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per stored arXiv paper: PDF in the chunks, in the mirror, staged text."""
     arxiv = arxiv_stored(spark, root, materialize=True)

@@ -51,12 +51,52 @@ def invalid_responses(spark: SparkSession, root: str, quarantine_path: str | Non
     return spark.read.parquet(path)
 
 
+def _status(spark: SparkSession, root: str) -> DataFrame:
+    return R.page_status(inspire_pages(spark, root), "inspire", with_url=True).unionByName(
+        R.page_status(arxiv_pages(spark, root), "arxiv", with_url=True)
+    )
+
+
 def resume_points(spark: SparkSession, root: str) -> DataFrame:
     """Per chain: finished, or where and how to resume it."""
-    status = R.page_status(inspire_pages(spark, root), "inspire", with_url=True).unionByName(
-        R.page_status(arxiv_pages(spark, root), "arxiv", with_url=True)
+    return R.resume_points(_status(spark, root))
+
+
+def next_harvest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests of the next harvest: unfinished chains go on from their saved
+    token or window, and a source without any starts at its next start date."""
+    unanswered = R.unanswered_chains(read_table(spark, root, "inspire_pages"), "inspire").unionByName(
+        R.unanswered_chains(read_table(spark, root, "arxiv_pages"), "arxiv")
+    )
+    requests = R.next_requests(
+        R.chain_ends(_status(spark, root)),
+        unanswered,
+        read_table(spark, root, "harvest_sources"),
+        harvest_start_dates(spark, root),
+    )
+    return requests.drop("first_seq")
+
+
+def chain_coverage_gaps(spark: SparkSession, root: str, today: str = "2025-12-31") -> DataFrame:
+    """Ranges of datestamp days up to ``today`` that no finished window covers."""
+    return R.uncovered_days(R.chain_ends(_status(spark, root)), read_table(spark, root, "harvest_sources"), today)
+
+
+def records_by_set(
+    spark: SparkSession, root: str, sets: tuple[str, ...] = ("physics:hep-th", "physics:hep-ph", "INSPIRE:HEP")
+) -> DataFrame:
+    """Records of each OAI set in their latest delivered state."""
+    return R.latest_by_set(_records(spark, root), list(sets))
+
+
+def load_set_aside_counts(spark: SparkSession, root: str, cutoff: str = "2025-06-01T00:00:00Z") -> DataFrame:
+    """Responses that a first load (pages fetched before ``cutoff``) and a second
+    one (the rest) set aside, by source and reason."""
+    skipped = R.invalid_responses(inspire_pages(spark, root), "inspire", verb="ListRecords").unionByName(
+        R.invalid_responses(arxiv_pages(spark, root), "arxiv", verb="ListRecords")
     )
-    return R.resume_points(status)
+    run = F.when(F.col("fetched_at") < F.to_timestamp(F.lit(cutoff)), 1).otherwise(2)
+    return skipped.groupBy(run.alias("run"), "source", "reason").agg(F.count(F.lit(1)).alias("n_responses"))
 
 
 def harvest_start_dates(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,11 @@ def dateless_inspire_papers(spark: SparkSession, root: str) -> DataFrame:
     return papers.where(F.col("publication_date").isNull()).select("id")
 
 
+def stored_vs_latest_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Stored papers whose latest delivered version differs from the stored one."""
+    return IN.changed_since_stored(inspire_classified(spark, root))
+
+
 def subject_decisions_by_chain(spark: SparkSession, root: str) -> DataFrame:
     """Per harvest chain, the number of records given each load decision."""
     d = inspire_dry_run_report(spark, root)

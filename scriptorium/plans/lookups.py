@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import datestamp_day, normalize_title
 from ..operators import catalog as C
+from ..operators.corpus import mirror_manifest
 from ..sources.tables import read_table
 from .common import arxiv_stored, inspire_stored
 
@@ -20,6 +21,19 @@ def lookup_papers(spark: SparkSession, root: str) -> DataFrame:
     return papers.join(requested_ids(spark, root), "id", "left_semi")
 
 
+def arxiv_papers_named(papers: DataFrame, names: DataFrame) -> DataFrame:
+    """Rows of the catalog table ``papers`` whose id, without its ``/``, is one
+    of ``names(id)``.  File names drop the ``/`` of old-style ids."""
+    wanted = names.select(F.col("id").alias("_name")).where(F.col("_name").isNotNull()).distinct()
+    return papers.join(wanted, F.replace(papers["id"], F.lit("/"), F.lit("")) == F.col("_name"), "left_semi")
+
+
+def lookup_arxiv_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Stored arXiv rows of the PDFs that the mirror holds."""
+    papers = C.arxiv_papers(arxiv_stored(spark, root, materialize=True))
+    return arxiv_papers_named(papers, mirror_manifest(read_table(spark, root, "mirror_listing")))
+
+
 def arxiv_key(arxiv_id: Column) -> Column:
     """The arXiv id with one leading ``arXiv:`` removed (case-sensitive)."""
     return F.when(arxiv_id.startswith("arXiv:"), F.substring(arxiv_id, 7, 1 << 30)).otherwise(arxiv_id)

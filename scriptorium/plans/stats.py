@@ -85,6 +85,56 @@ def author_paper_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def citation_summary_of(authors: DataFrame, papers: DataFrame) -> DataFrame:
+    """Papers, citations, most cited paper and h-index per author name.
+
+    ``papers(id, n_citing)``.  A name's papers are first counted per number of
+    citations, so the ordered pass over a name that recurs on very many papers
+    sees one row per distinct number.  With c(n) papers cited n times or more,
+    the h-index is the greatest min(n, c(n)).
+    """
+    name = ["last_name", "first_name"]
+    own = authors.select(*name, F.col("paper_id").alias("id")).distinct().join(papers.select("id", "n_citing"), "id")
+    levels = own.groupBy(*name, "n_citing").agg(F.count(F.lit(1)).alias("n"))
+    above = F.sum("n").over(Window.partitionBy(*name).orderBy(F.col("n_citing").desc()))
+    return levels.withColumn("h", F.least("n_citing", above)).groupBy(*name).agg(
+        F.sum("n").alias("n_papers"),
+        F.sum(F.col("n") * F.col("n_citing")).alias("n_citations"),
+        F.max("n_citing").alias("max_citations"),
+        F.max("h").alias("h_index"),
+    )
+
+
+def author_citation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Citation summary per exact author name over the stored papers."""
+    inspire = inspire_stored(spark, root, materialize=True)
+    return citation_summary_of(C.inspire_authors(inspire), papers_with_citations(inspire))
+
+
+def related_papers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` stored papers most often cited together with each stored paper."""
+    inspire = inspire_stored(spark, root, materialize=True)
+    titles = inspire.select(F.col("id").alias("related_id"), F.col("title").alias("related_title"))
+    cited = C.inspire_references(inspire).where(F.col("ref_id") != F.col("id")).join(
+        inspire.select(F.col("id").alias("ref_id")), "ref_id", "left_semi"
+    )
+    counts = pairs_within(cited, "id", ["ref_id"]).groupBy("a_ref_id", "b_ref_id").agg(
+        F.count(F.lit(1)).alias("n_together")
+    )
+    both = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("a_ref_id").alias("id"), F.col("b_ref_id").alias("related_id")),
+                F.struct(F.col("b_ref_id").alias("id"), F.col("a_ref_id").alias("related_id")),
+            )
+        ).alias("pair"),
+        "n_together",
+    ).select("pair.*", "n_together")
+    order = Window.partitionBy("id").orderBy(F.col("n_together").desc(), "related_id")
+    top = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return top.join(titles, "related_id").select("id", "rank", "related_id", "related_title", "n_together")
+
+
 def coauthor_pairs_of(authors: DataFrame) -> DataFrame:
     """Unordered pairs of distinct names sharing a paper, weighted by papers.
 
