@@ -55,21 +55,24 @@ def upload_plan(routed: DataFrame, dest: str) -> DataFrame:
     )
 
 
-def publish(members: DataFrame, plan: DataFrame, opener=None) -> DataFrame:
-    """Write the planned files and return one receipt per file.
+def publish(archives: DataFrame, plan: DataFrame, opener=None) -> DataFrame:
+    """Write the planned files of ``archives(path, content)``; one receipt each.
 
-    The bytes of the planned files are joined in once and checkpointed; then
-    the files that a later one supersedes are written in one job and the
-    latest of each path in a second job, so the latest is what stays.
+    The decisions of each archive join its row, and the task that unpacks it
+    writes the files, so no member's bytes are shuffled or staged.  Files that a
+    later one supersedes are written in one job and the latest of each path in a
+    second job, so the latest is what stays.
     """
-    files = materialize(
-        members.select("chunk_url", "pos", "content").join(
-            plan.select("chunk_url", "pos", "dest_path", "last"), ["chunk_url", "pos"]
-        )
-    )
-    earlier = materialize(AR.write_files(files.where(~F.col("last")), opener))
-    latest = materialize(AR.write_files(files.where(F.col("last")), opener))
-    return earlier.unionByName(latest)
+
+    def write(files: DataFrame) -> DataFrame:
+        # an archive's own members bound the size of each list
+        wanted = files.groupBy(F.col("chunk_url").alias("path")).agg(F.collect_list(F.struct("pos", "dest_path")).alias("files"))
+        rows = archives.select("path", "content").join(wanted, "path").withColumnRenamed("path", "chunk_url")
+        return materialize(AR.write_members(rows, opener))
+
+    plan = materialize(plan.select("chunk_url", "pos", "dest_path", "last"))
+    earlier = write(plan.where(~F.col("last")))
+    return earlier.unionByName(write(plan.where(F.col("last"))))
 
 
 def closed_groups(ledger: DataFrame, include_all: bool = False) -> DataFrame:
@@ -178,12 +181,22 @@ def coverage(papers: DataFrame, routed: DataFrame, manifest: DataFrame, texts: D
 
 LEDGER_DIR = "ledger"
 PDF_DIR = "pdfs"
+PUBLISHED_DIR = "published"
+PROBLEM_DIR = "problems"
 
 
 def read_run_ledger(spark, dest_root: str) -> DataFrame:
     """Ledger rows this corpus run appended beside its published files."""
-    path = f"{dest_root.rstrip('/')}/{LEDGER_DIR}"
-    schema = "seq bigint, chunk_url string, n_pdf_members bigint, n_uploaded bigint"
+    return _beside(spark, dest_root, LEDGER_DIR, "seq bigint, chunk_url string, n_pdf_members bigint, n_uploaded bigint")
+
+
+def read_problems(spark, dest_root: str) -> DataFrame:
+    """Chunks that runs could not record, with the reason and the time."""
+    return _beside(spark, dest_root, PROBLEM_DIR, "chunk_url string, problem string, reported_at timestamp")
+
+
+def _beside(spark, dest_root: str, name: str, schema: str) -> DataFrame:
+    path = f"{dest_root.rstrip('/')}/{name}"
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:  # nothing recorded yet
@@ -196,35 +209,43 @@ def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_id
          dest_root: str, category: str = DEFAULT_CATEGORY, opener=None) -> tuple[DataFrame, DataFrame]:
     """One corpus run over the manifest's pending chunks.
 
-    Unpacks each pending chunk, publishes its in-category PDFs under
+    Publishes the in-category PDFs of each pending chunk under
     ``dest_root/pdfs/`` and only then appends one ledger row per chunk whose
     files were all written to ``dest_root/ledger``.  Missing or unreadable
     chunks and chunks with a failed write are not recorded; a rerun redoes
-    exactly those.  Returns ``(appended, problems)``.
+    exactly those.  They are reported in ``dest_root/problems``.  A file never
+    replaces one that an earlier run published from a later place in
+    (chunk_url, pos) order.  Returns ``(appended, problems)``.
     """
     spark = manifest.sparkSession
+    base, dest = dest_root.rstrip("/"), f"{dest_root.rstrip('/')}/{PDF_DIR}/"
+    AR.check_prefix(dest)
     pending = manifest.join(ledger.select("chunk_url").distinct(), "chunk_url", "left_anti")
     todo = archives.join(pending.select(F.col("chunk_url").alias("path")), "path", "left_semi")
-    unpacked = materialize(AR.unpack(todo))
-    members = AR.members(unpacked)
-    routed = route(members.drop("content"), catalog_ids, category)
-    dest = f"{dest_root.rstrip('/')}/{PDF_DIR}/"
-    receipts = publish(members, upload_plan(routed, dest), opener)
+    listed = materialize(AR.list_members(todo))
+    routed = route(AR.members(listed), catalog_ids, category)
+    plan = upload_plan(routed, dest)
+    standing = _beside(spark, dest_root, PUBLISHED_DIR, "chunk_url string, pos int, dest_path string").groupBy(
+        "dest_path"
+    ).agg(F.max(F.struct("chunk_url", "pos")).alias("standing"))
+    newer = F.col("standing").isNull() | (F.struct("chunk_url", "pos") >= F.col("standing"))
+    receipts = publish(todo, plan.join(standing, "dest_path", "left").where(newer), opener)
+    receipts.where("ok").select("chunk_url", "pos", "dest_path").write.mode("append").parquet(f"{base}/{PUBLISHED_DIR}")
 
     per_chunk = (
-        unpacked.groupBy("chunk_url")
+        listed.groupBy("chunk_url")
         .agg(
             F.count("member").alias("n_pdf_members"),
             F.max(F.col("error").isNotNull()).alias("unreadable"),
         )
     )
-    writes = receipts.groupBy("chunk_url").agg(
-        F.count(F.lit(1)).alias("n_uploaded"), F.min("ok").alias("all_ok")
-    )
+    uploads = plan.groupBy("chunk_url").agg(F.count(F.lit(1)).alias("n_uploaded"))
+    writes = receipts.groupBy("chunk_url").agg(F.min("ok").alias("all_ok"))
     status = (
         pending.select("chunk_url", "manifest_pos")
         .join(todo.select(F.col("path").alias("chunk_url")).withColumn("present", F.lit(True)), "chunk_url", "left")
         .join(per_chunk, "chunk_url", "left")
+        .join(uploads, "chunk_url", "left")
         .join(writes, "chunk_url", "left")
     )
     ok = (
@@ -242,7 +263,7 @@ def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_id
         F.coalesce("n_pdf_members", F.lit(0)).cast("bigint").alias("n_pdf_members"),
         F.coalesce("n_uploaded", F.lit(0)).cast("bigint").alias("n_uploaded"),
     )
-    appended.write.mode("append").parquet(f"{dest_root.rstrip('/')}/{LEDGER_DIR}")
+    appended.write.mode("append").parquet(f"{base}/{LEDGER_DIR}")
     problems = status.where(~F.col("recorded")).select(
         "chunk_url",
         F.when(~F.coalesce("present", F.lit(False)), "missing")
@@ -250,6 +271,7 @@ def sync(manifest: DataFrame, ledger: DataFrame, archives: DataFrame, catalog_id
         .otherwise("write_failed")
         .alias("problem"),
     )
+    problems.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(f"{base}/{PROBLEM_DIR}")
     recorded = read_run_ledger(spark, dest_root).join(
         status.where("recorded").select("chunk_url"), "chunk_url", "left_semi"
     ).select("seq", "chunk_url", "n_pdf_members", "n_uploaded")

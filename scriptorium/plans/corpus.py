@@ -33,9 +33,8 @@ def pending_chunks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _members(spark, root, with_content=True):
-    unpacked = AR.unpack(_table(spark, root, "pdf_archives"))
-    m = AR.members(unpacked)
-    return m if with_content else m.drop("content")
+    archives = _table(spark, root, "pdf_archives")
+    return AR.members(AR.unpack(archives) if with_content else AR.list_members(archives))
 
 
 def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +44,7 @@ def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
 
 def unreadable_archives(spark: SparkSession, root: str) -> DataFrame:
     """Chunks that are not readable tar archives, with the error."""
-    return AR.unreadable(AR.unpack(_table(spark, root, "pdf_archives")))
+    return AR.unreadable(AR.list_members(_table(spark, root, "pdf_archives")))
 
 
 def _routed(spark, root, category="hep-th", save_locally=False, ids=None):
@@ -63,8 +62,9 @@ def route_pdf_files(spark: SparkSession, root: str, category: str = "hep-th", sa
 def publish_pdf_files(spark: SparkSession, root: str, dest: str | None = None, opener=None) -> DataFrame:
     """Write the files routed for upload under ``dest`` by basename; receipts."""
     dest = dest or posixpath.join(work_dir(spark, "published"), "pdfs") + "/"
+    AR.check_prefix(dest)
     plan = CO.upload_plan(_routed(spark, root), dest)
-    receipts = CO.publish(_members(spark, root), plan, opener)
+    receipts = CO.publish(_table(spark, root, "pdf_archives"), plan, opener)
     return receipts.select("chunk_url", "pos", "dest_path", "bytes", "ok", "attempts")
 
 
@@ -150,6 +150,7 @@ def bundle_months(
     """Pack each month to bundle into ``dest + month + '.tbz'``; report bundles.
     ``include_all`` takes the last month too, which may still be open."""
     dest = dest or posixpath.join(work_dir(spark, "bundles"), "")
+    AR.check_prefix(dest)
     months, staged = _months_to_bundle(spark, root, include_all)
     files = (
         staged.where(F.col("member").endswith(".pdf"))
@@ -281,6 +282,20 @@ WITH k AS (
 SELECT DISTINCT g AS group_id FROM n WHERE nxt IS NOT NULL AND nxt <> g
 """
 
+CATEGORY_LEDGER_PROGRESS_SQL = r"""
+WITH c AS (
+  SELECT DISTINCT regexp_extract(line, 's3:.*tar', 0) AS url FROM source_listing WHERE regexp_matches(line, 's3:.*tar')
+), m AS (
+  SELECT nullif(regexp_extract(url, 'arXiv_pdf_([0-9]+)_([0-9]+)\.tar$', 1), '') AS group_id,
+         url IN (SELECT chunk_url FROM chunk_ledger) AS recorded
+  FROM c
+)
+SELECT group_id, count(*) AS n_listed, count(*) FILTER (recorded) AS n_recorded,
+       CASE WHEN group_id IN (SELECT regexp_extract(line, 'bundles/([0-9]{4})\.tbz$', 1) FROM mirror_listing)
+            THEN count(*) FILTER (recorded) ELSE 0 END AS n_bundled
+FROM m GROUP BY group_id
+"""
+
 CLASSIFY_BY_STAMP_SQL = r"""
 WITH t AS (SELECT DISTINCT path, extracted_at, text FROM pdf_texts),
 s AS (

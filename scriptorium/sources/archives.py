@@ -35,18 +35,17 @@ MEMBER_SCHEMA = pa.schema(
 MEMBER_DDL = "chunk_url string, pos int, member string, length bigint, content binary, error string"
 
 
-def _read_members(data: bytes, name_filter: Callable[[str], bool]):
+def _read_members(data: bytes, name_filter: Callable[[str], bool], content: bool = True):
     """All matching regular-file members of one tar, or raise if unreadable."""
     out = []
     with tarfile.open(fileobj=io.BytesIO(data), mode="r|*") as tf:
         for pos, m in enumerate(tf, start=1):
             if m.isfile() and name_filter(m.name):
-                f = tf.extractfile(m)
-                out.append((pos, m.name, m.size, f.read() if f is not None else b""))
+                out.append((pos, m.name, m.size, tf.extractfile(m).read() if content else None))
     return out
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack_batches(batches: Iterator[pa.RecordBatch], with_content: bool = True) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
 
     def flush():
@@ -62,13 +61,13 @@ def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for i, path in enumerate(paths):
             data = contents[i].as_py()
             try:
-                members = _read_members(data or b"", lambda n: ".pdf" in n)
+                members = _read_members(data or b"", lambda n: ".pdf" in n, with_content)
             except (tarfile.TarError, EOFError, OSError, ValueError) as exc:
                 rows.append((path, None, None, None, None, f"{type(exc).__name__}: {exc}"))
                 continue
             for pos, name, length, content in members:
                 rows.append((path, pos, name, length, content, None))
-                size += len(content)
+                size += len(content or b"")
                 if size >= BATCH_BYTES:
                     yield flush()
     if rows:
@@ -83,6 +82,12 @@ def unpack(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(_unpack_batches, MEMBER_DDL)
 
 
+def list_members(archives: DataFrame) -> DataFrame:
+    """:func:`unpack` without the column ``content``: the bytes stay in the task."""
+    listed = archives.select("path", "content").mapInArrow(lambda b: _unpack_batches(b, with_content=False), MEMBER_DDL)
+    return listed.drop("content")
+
+
 def members(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("error").isNull()).drop("error")
 
@@ -114,6 +119,16 @@ def storage_uri(uri: str) -> str:
     return re.sub(r"^s3[an]://", "s3://", uri)
 
 
+SCHEMES = ("file", "s3", "gs", "gcs", "hdfs", "viewfs", "abfs", "abfss")
+
+
+def check_prefix(uri: str) -> None:
+    """Raise when files cannot be written under ``uri``, before any job starts."""
+    scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]*):", storage_uri(uri))
+    if scheme and scheme.group(1).lower() not in SCHEMES:
+        raise ValueError(f"cannot write files to {uri!r}; known schemes are {', '.join(SCHEMES)}")
+
+
 def _filesystem(uri: str):
     return pafs.FileSystem.from_uri(storage_uri(uri))
 
@@ -139,24 +154,32 @@ def write_object(uri: str, data: bytes, attempts: int = MAX_ATTEMPTS, opener=Non
     return False, attempts, err
 
 
-def write_files(files: DataFrame, opener=None) -> DataFrame:
-    """Write ``content`` of each row to ``dest_path``; one receipt per row.
+def write_members(archives: DataFrame, opener=None) -> DataFrame:
+    """Unpack archives and write the wanted members, in one pass.
 
+    ``archives``: chunk_url, content and ``files``, an array of (pos, dest_path).
+    One receipt per file; a member that is not there gets one with ``ok`` false.
     ``opener(uri)`` may replace the filesystem (it must return a writable
-    context manager); failures are retried up to three times per file.
+    context manager); a failed write is tried three times in all.
     """
 
-    def run(batches):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            d = batch.to_pydict()
-            out = {k: [] for k in RECEIPT_SCHEMA.names}
-            for cu, pos, dest, content in zip(d["chunk_url"], d["pos"], d["dest_path"], d["content"]):
-                ok, n, err = write_object(dest, content or b"", opener=opener)
-                for k, v in zip(RECEIPT_SCHEMA.names, (cu, pos, dest, len(content or b""), ok, n, err)):
-                    out[k].append(v)
-            yield pa.RecordBatch.from_pydict(out, schema=RECEIPT_SCHEMA)
-
-    return files.select("chunk_url", "pos", "dest_path", "content").mapInArrow(run, RECEIPT_DDL)
+            for k in range(batch.num_rows):
+                url, data, files = (batch.column(c)[k].as_py() for c in ("chunk_url", "content", "files"))
+                wanted = {f["pos"]: f["dest_path"] for f in files}
+                out = []
+                with tarfile.open(fileobj=io.BytesIO(data), mode="r|*") as tf:
+                    for pos, member in enumerate(tf, start=1):
+                        dest = wanted.pop(pos, None)
+                        if dest is not None:
+                            body = tf.extractfile(member).read()
+                            out.append((url, pos, dest, len(body), *write_object(dest, body, opener=opener)))
+                out += [(url, pos, dest, 0, False, 0, "no such member") for pos, dest in wanted.items()]
+                columns = [pa.array(c, f.type) for c, f in zip(zip(*out), RECEIPT_SCHEMA)]
+                yield pa.RecordBatch.from_arrays(columns, schema=RECEIPT_SCHEMA)
+
+    return archives.select("chunk_url", "content", "files").mapInArrow(write, RECEIPT_DDL)
 
 
 BUNDLE_DDL = "group_id string, path string, n_files bigint"

@@ -3,8 +3,8 @@
 Fetching only lands raw responses; every later step replays from them.  A
 window (one row) is one token chain and is followed serially inside one task,
 as the protocol requires; parallelism comes from many windows.  HTTP 503 is
-retried after its ``Retry-After`` seconds (30 when absent or unreadable), up
-to a bounded number of times; any other non-200 status ends the chain.
+retried after its ``Retry-After`` seconds (30 when absent or unreadable); any
+other non-200 status ends the chain.
 """
 
 import re
@@ -26,6 +26,8 @@ LANDED_DDL = (
     "http_status int, retry_after string, xml string"
 )
 
+_COLUMNS = [c.split()[0] for c in LANDED_DDL.split(", ")]
+
 _TOKEN = re.compile(r"<(?:\w+:)?resumptionToken\b[^>]*?(?:/>|>([^<]*)</(?:\w+:)?resumptionToken>)")
 
 
@@ -39,8 +41,12 @@ class Response:
 Transport = Callable[[str], Response]
 
 
+#: Status of a landed row whose request got no answer from the server.
+NO_ANSWER = 0
+
+
 class TransportError(RuntimeError):
-    """No response at all (connection failure, nothing to replay)."""
+    """No response at all, as after a connection failure."""
 
 
 def urllib_transport(timeout: float = 120.0) -> Transport:
@@ -103,15 +109,18 @@ def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
     """Landed rows of one chain, starting at ``url``.
 
     A throttled request (503) is repeated until it succeeds, or ``max_retries``
-    times when given; the chain then ends with the landed 503.
+    times when given; the chain then ends with the landed 503.  A request
+    without any answer ends the chain with a row of status 0, so reports show
+    it and the next harvest repeats it.
     """
     seq, retries = first_seq, 0
     while url:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
         try:
             r = get(url)
         except TransportError:
+            yield (chain, seq, now, url, NO_ANSWER, None, None)
             return
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
         raw, wait = _retry_after(r.headers) if r.status == 503 else (None, 0)
         yield (chain, seq, now, url, r.status, raw, r.body)
         if r.status == 503:
@@ -147,7 +156,6 @@ def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport],
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
         for f in frames:
-            rows = []
             for r in f.itertuples(index=False):
                 start = (
                     token_url(r.base_url, r.token)
@@ -155,8 +163,9 @@ def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport],
                     else list_url(r.base_url, r.metadata_prefix, r.set_spec, r.from_date, r.until_date)
                 )
                 seq = int(r.first_seq) if r.first_seq == r.first_seq and r.first_seq is not None else 0
-                rows.extend(follow(r.chain, start, r.base_url, get, sleep, max_retries, first_seq=seq))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in LANDED_DDL.split(", ")])
+                # each page leaves the task's memory as soon as it has arrived
+                for page in follow(r.chain, start, r.base_url, get, sleep, max_retries, first_seq=seq):
+                    yield pd.DataFrame([page], columns=_COLUMNS)
 
     return w.mapInPandas(run, LANDED_DDL)
 
@@ -172,11 +181,10 @@ def fetch_records(requests: DataFrame, transport_factory: Callable[[], Transport
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = transport_factory()
         for f in frames:
-            rows = []
             for r in f.itertuples(index=False):
                 url = record_url(r.base_url, r.metadata_prefix, r.identifier)
-                rows.extend(follow(r.chain, url, r.base_url, get, sleep, max_retries, single=True))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in LANDED_DDL.split(", ")])
+                for page in follow(r.chain, url, r.base_url, get, sleep, max_retries, single=True):
+                    yield pd.DataFrame([page], columns=_COLUMNS)
 
     return w.mapInPandas(run, LANDED_DDL)
 

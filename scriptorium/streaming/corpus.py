@@ -18,6 +18,7 @@ LISTING_SCHEMA = "listed_at timestamp, line_no bigint, line string"
 LEDGER_SCHEMA = "seq bigint, chunk_url string"
 RECEIPTS = "receipts"
 SEEN_LEDGER = "ledger_seen"
+SEEN_LISTING = "listing_seen"
 
 
 def _read(spark, path, schema):
@@ -42,16 +43,25 @@ def stream_pdf_corpus(
     interval: str = "60 seconds",
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Run the corpus sync on the chunks named by each batch of new listing
-    lines, against the ledger as it stands (``prior_ledger`` plus the rows
-    this run appended beside its published files)."""
+    """Run the corpus sync after each batch of new listing lines, against the
+    ledger as it stands (``prior_ledger`` plus the rows this run appended beside
+    its published files).
+
+    All listing lines seen so far are kept in ``dest_root/listing_seen``, so a
+    chunk that was missing, unreadable or not fully written is tried again in
+    every later batch.
+    """
+    seen_path = f"{dest_root.rstrip('/')}/{SEEN_LISTING}"
     r = spark.readStream.schema(LISTING_SCHEMA)
     if max_files:
         r = r.option("maxFilesPerTrigger", str(max_files))
     lines = r.parquet(listing_landing)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        manifest = LS.chunk_manifest(df)
+        known = _read(spark, seen_path, LISTING_SCHEMA).select("listed_at", "line_no")
+        new = df.dropDuplicates(["listed_at", "line_no"]).join(known, ["listed_at", "line_no"], "left_anti")
+        new.select("listed_at", "line_no", "line").write.mode("append").parquet(seen_path)
+        manifest = LS.chunk_manifest(_read(spark, seen_path, LISTING_SCHEMA))
         ledger = prior_ledger.select("seq", "chunk_url").unionByName(
             CO.read_run_ledger(spark, dest_root).select("seq", "chunk_url")
         )

@@ -16,6 +16,7 @@ from scriptorium.plans import corpus as P
 from scriptorium.sources import archives as AR
 from scriptorium.sources import listing as LS
 from scriptorium.sources.pdftext import literal_strings
+from scriptorium.streaming import corpus as SC
 
 
 def tar_bytes(members):
@@ -109,10 +110,11 @@ def test_closed_months_follow_ledger_order(spark):
 def test_publish_latest_wins_and_retries(spark, tmp_path):
     a = tar_bytes([("1601/1601.00001.pdf", b"old")])
     b = tar_bytes([("1601/1601.00001.pdf", b"new"), ("1601/1601.00002.pdf", b"two")])
-    members = AR.members(AR.unpack(archives_df(spark, [("s3://b/arXiv_pdf_1601_001.tar", a), ("s3://b/arXiv_pdf_1601_002.tar", b)])))
+    archives = archives_df(spark, [("s3://b/arXiv_pdf_1601_001.tar", a), ("s3://b/arXiv_pdf_1601_002.tar", b)])
+    members = AR.members(AR.list_members(archives))
     ids = spark.createDataFrame([("1601.00001",), ("1601.00002",)], "id string")
     dest = str(tmp_path / "out") + "/"
-    receipts = CO.publish(members, CO.upload_plan(CO.route(members.drop("content"), ids), dest)).collect()
+    receipts = CO.publish(archives, CO.upload_plan(CO.route(members, ids), dest)).collect()
     assert len(receipts) == 3 and all(r.ok and r.attempts == 1 for r in receipts)
     assert open(dest + "1601.00001.pdf", "rb").read() == b"new"
     assert open(dest + "1601.00002.pdf", "rb").read() == b"two"
@@ -127,7 +129,7 @@ def test_publish_latest_wins_and_retries(spark, tmp_path):
 
     dest2 = str(tmp_path / "flaky") + "/"
     os.makedirs(dest2)
-    out = {r.dest_path: (r.ok, r.attempts) for r in CO.publish(members, CO.upload_plan(CO.route(members.drop("content"), ids), dest2), flaky).collect()}
+    out = {r.dest_path: (r.ok, r.attempts) for r in CO.publish(archives, CO.upload_plan(CO.route(members, ids), dest2), flaky).collect()}
     assert out[dest2 + "1601.00002.pdf"] == (False, 3)
     assert out[dest2 + "1601.00001.pdf"][0] is True
 
@@ -199,3 +201,52 @@ def test_corpus_sync_records_once(spark, tmp_path):
     assert sorted(r.seq for r in first) == list(range(top + 1, top + 1 + len(first)))
     again = P.pdf_corpus_sync(spark, root, dest_root=dest).collect()
     assert again == []
+
+
+def test_archives_are_unpacked_once_to_route_their_files(spark):
+    plan = P.route_pdf_files(spark, data_root("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_unknown_storage_is_refused_before_the_job(spark):
+    with pytest.raises(ValueError, match="ftp"):
+        P.publish_pdf_files(spark, data_root("sf0.001"), dest="ftp://host/pdfs/")
+    for prefix in ("/data/pdfs/", "file:/data/", "s3a://bucket/pdfs/"):
+        AR.check_prefix(prefix)
+
+
+def test_stream_tries_a_missing_chunk_again(spark, tmp_path):
+    """A chunk that arrives after its listing line is published with the next
+    batch, and does not replace a file from a later place."""
+    url = "s3://b/pdf/arXiv_pdf_1601_00{}.tar"
+    late = tar_bytes([("1601/1601.00001.pdf", b"from the first chunk"), ("1601/1601.00002.pdf", b"two")])
+    there = tar_bytes([("1601/1601.00001.pdf", b"from the second chunk")])
+    ids = spark.createDataFrame([("1601.00001",), ("1601.00002",)], "id string")
+    ledger = spark.createDataFrame([(4, url.format(9))], "seq bigint, chunk_url string")
+    landing, dest = str(tmp_path / "landing"), str(tmp_path / "corpus")
+
+    def run(line_no, chunks):
+        line = f"2025-01-01 00:00  1  {url.format(line_no)}"
+        spark.createDataFrame([(datetime(2025, 1, 1), line_no, line)], SC.LISTING_SCHEMA).write.mode("append").parquet(landing)
+        SC.stream_pdf_corpus(
+            spark, landing, ledger, archives_df(spark, chunks), ids, dest, str(tmp_path / "checkpoint")
+        ).awaitTermination()
+        return {(r.chunk_url, r.n_uploaded) for r in CO.read_run_ledger(spark, dest).collect()}
+
+    second = (url.format(2), there)
+    assert run(1, [second]) == set()
+    assert [r.problem for r in CO.read_problems(spark, dest).collect()] == ["missing"]
+    assert run(2, [second]) == {(url.format(2), 1)}
+    assert run(3, [second, (url.format(1), late)]) == {(url.format(2), 1), (url.format(1), 2)}
+    assert open(f"{dest}/pdfs/1601.00001.pdf", "rb").read() == b"from the second chunk"
+    assert open(f"{dest}/pdfs/1601.00002.pdf", "rb").read() == b"two"
+
+
+def test_all_months_are_bundled(spark, tmp_path):
+    root = data_root("sf0.01")
+    closed = {r.group_id: r.n_files for r in P.bundle_months(spark, root, str(tmp_path / "closed") + "/").collect()}
+    every = {r.group_id: r for r in P.bundle_all_months(spark, root, str(tmp_path / "all") + "/").collect()}
+    assert closed.items() <= {g: r.n_files for g, r in every.items()}.items() and len(every) > len(closed)
+    for month, row in every.items():
+        names = [name for name, _ in AR.read_bundle(row.path)]
+        assert len(names) == row.n_files and all(n.startswith(f"{month}/") and n.endswith(".pdf") for n in names)

@@ -10,7 +10,7 @@ import pytest
 
 import brute
 from conftest import data_root
-from scriptorium.plans import approx, graph, inspire, lookups, stats, textmining
+from scriptorium.plans import approx, corpus, graph, inspire, lookups, stats, textmining
 
 SETS = ["odd", "sf0.01"]
 
@@ -56,6 +56,39 @@ def test_top_cited(spark, cat):
     assert got == want
 
 
+def test_author_citation_summary(spark, cat):
+    n, papers = n_citing(cat), defaultdict(set)
+    for first, last, paper in cat["authors"]:
+        papers[(last, first)].add(paper)
+    want = Counter()
+    for name, own in papers.items():
+        cites = sorted((n[p] for p in own), reverse=True)
+        h = sum(c > k for k, c in enumerate(cites))
+        want[(*name, len(own), sum(cites), cites[0], h)] += 1
+    assert bag(stats.author_citation_summary(spark, cat["root"])) == want
+
+
+def test_related_papers(spark, cat):
+    title, cited, together = {p[0]: p[3] for p in cat["papers"]}, defaultdict(set), defaultdict(Counter)
+    for i, r in cat["refs"]:
+        if r in cat["ids"] and r != i:
+            cited[i].add(r)
+    for refs in cited.values():
+        for a in refs:
+            together[a].update(refs - {a})
+    want = Counter()
+    for a, others in together.items():
+        for k, b in enumerate(sorted(others, key=lambda b: (-others[b], b.encode()))[:10]):
+            want[(a, k + 1, b, title[b], others[b])] += 1
+    assert bag(stats.related_papers(spark, cat["root"])) == want
+
+
+def test_arxiv_papers_of_published_files(spark, cat):
+    names = {r.id for r in corpus.mirror_pdf_manifest(spark, cat["root"]).collect()}
+    want = Counter(tuple(p) for p in cat["apapers"] if p[0].replace("/", "") in names)
+    assert bag(lookups.lookup_arxiv_papers(spark, cat["root"])) == want
+
+
 def test_reference_quality(spark, cat):
     edges = defaultdict(list)
     for i, r in cat["refs"]:

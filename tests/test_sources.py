@@ -47,6 +47,14 @@ def test_throttled_requests_are_repeated_without_limit():
     assert [r[4] for r in rows] == [503] * 25 + [200] and len(waits) == 25
 
 
+def test_a_request_without_answer_is_landed():
+    def broken(url):
+        raise fetch.TransportError("made-up broken connection")
+
+    rows = list(fetch.follow("c", "u?verb=ListRecords", "u", broken))
+    assert [(r[0], r[3], r[4]) for r in rows] == [("c", "u?verb=ListRecords", fetch.NO_ANSWER)]
+
+
 def test_unfinished_components_raise(spark):
     nodes = spark.range(40).select(F.col("id").cast("string").alias("node"))
     path = spark.range(39).select(F.col("id").cast("string").alias("src"), (F.col("id") + 1).cast("string").alias("dst"))

@@ -18,6 +18,7 @@ CASES = [
     (corpus.storage_usage, corpus.STORAGE_USAGE_SQL),
     (corpus.ledger_chunk_keys, corpus.LEDGER_CHUNK_KEYS_SQL),
     (corpus.closed_months, corpus.CLOSED_MONTHS_SQL),
+    (corpus.category_ledger_progress, corpus.CATEGORY_LEDGER_PROGRESS_SQL),
     (corpus.classify_by_stamp, corpus.CLASSIFY_BY_STAMP_SQL),
 ]
 
