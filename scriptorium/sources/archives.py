@@ -185,13 +185,14 @@ def write_members(archives: DataFrame, opener=None) -> DataFrame:
 BUNDLE_DDL = "group_id string, path string, n_files bigint"
 
 
-def write_bundles(files: DataFrame, dest: str) -> DataFrame:
+def write_bundles(files: DataFrame, dest: str, replace: bool = False) -> DataFrame:
     """Pack files into one bzip2 tar per ``group_id`` at ``dest + group_id + '.tbz'``.
 
     Input rows: group_id, basename, chunk_url, pos, content.  Each group is
     shuffled to one task and streamed into its tar in basename order; for a
     basename staged twice only the latest in (chunk_url, pos) order is kept.
-    An existing bundle is left as it is, so a month is bundled only once.
+    An existing bundle is left as it is, so a month is bundled only once, unless
+    ``replace`` asks for a complete new one in its place.
     """
     ordered = files.repartition("group_id").sortWithinPartitions(
         "group_id", "basename", F.col("chunk_url").desc(), F.col("pos").desc()
@@ -216,7 +217,7 @@ def write_bundles(files: DataFrame, dest: str) -> DataFrame:
             path = f"{dest}{g}.tbz"
             fs, p = _filesystem(path)
             state.update(group=g, n=0, last=None, path=path, tar=None, raw=None)
-            if fs.get_file_info(p).type != pafs.FileType.NotFound:
+            if not replace and fs.get_file_info(p).type != pafs.FileType.NotFound:
                 state["skip"] = True
                 return
             state["skip"] = False

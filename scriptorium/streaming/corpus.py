@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import corpus as CO
+from ..session import materialize
 from ..sources import archives as AR
 from ..sources import listing as LS
 from .ingest import _trigger
@@ -17,6 +18,7 @@ from .ingest import _trigger
 LISTING_SCHEMA = "listed_at timestamp, line_no bigint, line string"
 LEDGER_SCHEMA = "seq bigint, chunk_url string"
 RECEIPTS = "receipts"
+RECEIPT_DDL = f"{AR.BUNDLE_DDL}, n_staged bigint"
 SEEN_LEDGER = "ledger_seen"
 SEEN_LISTING = "listing_seen"
 
@@ -85,10 +87,12 @@ def stream_month_bundles(
     max_files: int | None = None,
 ) -> StreamingQuery:
     """After each batch of ledger lines, bundle every month that the whole
-    ledger seen so far closes and that has no bundle or receipt yet.
+    ledger seen so far closes and that the mirror holds no bundle of.
 
     ``routed``: route decisions of the staged files; ``members``: their bytes.
-    Receipts are appended to ``state_root/receipts``.
+    Receipts are appended to ``state_root/receipts`` with the number of staged
+    files they cover.  A month with more of them than its last receipt, because
+    it came up again in the ledger, gets a complete new bundle at the same path.
     """
     seen_path = f"{state_root.rstrip('/')}/{SEEN_LEDGER}"
     receipts_path = f"{state_root.rstrip('/')}/{RECEIPTS}"
@@ -103,21 +107,29 @@ def stream_month_bundles(
         ledger = _read(spark, seen_path, LEDGER_SCHEMA)
         if ledger.limit(1).count() == 0:
             return
-        done = _read(spark, receipts_path, AR.BUNDLE_DDL).select("group_id")
-        bundled = CO.bundled_months(mirror_listing).unionByName(done)
-        staged = CO.staged_files(routed, ledger)
-        months = CO.months_to_bundle(CO.closed_groups(ledger), staged, bundled)
+        done = _read(spark, receipts_path, RECEIPT_DDL).groupBy("group_id").agg(F.max("n_staged").alias("n_done"))
+        staged = CO.staged_files(routed, ledger).where(F.col("member").endswith(".pdf"))
+        counts = staged.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_staged"))
+        due = CO.months_to_bundle(CO.closed_groups(ledger), staged, CO.bundled_months(mirror_listing)).join(counts, "group_id")
+        due = materialize(
+            due.join(done, "group_id", "left").where("n_done is null or n_staged > n_done").select("group_id", "n_staged")
+        )
+        if due.isEmpty():
+            return
         files = (
-            staged.where(F.col("member").endswith(".pdf"))
-            .join(months, "group_id", "left_semi")
+            staged.join(due, "group_id", "left_semi")
             .select("chunk_url", "pos", "group_id", F.substring_index("member", "/", -1).alias("basename"))
             .join(members.select("chunk_url", "pos", "content"), ["chunk_url", "pos"])
         )
-        AR.write_bundles(files, dest).join(done, "group_id", "left_anti").write.mode("append").parquet(receipts_path)
+        bundles = AR.write_bundles(files, dest, replace=True).join(due, "group_id")
+        bundles.write.mode("append").parquet(receipts_path)
 
     w = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     return _trigger(w, once, interval).queryName("month-bundles").start()
 
 
 def read_receipts(spark: SparkSession, state_root: str) -> DataFrame:
-    return _read(spark, f"{state_root.rstrip('/')}/{RECEIPTS}", AR.BUNDLE_DDL)
+    """One receipt per month, that of its latest bundle."""
+    rows = _read(spark, f"{state_root.rstrip('/')}/{RECEIPTS}", RECEIPT_DDL)
+    latest = rows.groupBy("group_id").agg(F.max_by(F.struct("path", "n_files"), "n_staged").alias("r"))
+    return latest.select("group_id", "r.path", "r.n_files")

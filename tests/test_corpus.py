@@ -250,3 +250,19 @@ def test_all_months_are_bundled(spark, tmp_path):
     for month, row in every.items():
         names = [name for name, _ in AR.read_bundle(row.path)]
         assert len(names) == row.n_files and all(n.startswith(f"{month}/") and n.endswith(".pdf") for n in names)
+
+
+def test_a_month_that_comes_up_again_is_bundled_anew(spark, tmp_path):
+    url = "s3://b/pdf/arXiv_pdf_{}.tar"
+    chunks = [("1601_001", "1601/a.pdf"), ("1602_001", "1602/b.pdf"), ("1601_002", "1601/c.pdf"), ("1603_001", "1603/d.pdf")]
+    routed = spark.createDataFrame([(url.format(c), 1, m, True) for c, m in chunks], "chunk_url string, pos int, member string, in_category boolean")
+    members = spark.createDataFrame([(url.format(c), 1, m.encode()) for c, m in chunks], "chunk_url string, pos int, content binary")
+    mirror = spark.createDataFrame([], "line string")
+    landing, state, dest = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "out") + "/"
+    seen = []
+    for lines in ([1, 2], [3], [4]):
+        spark.createDataFrame([(n, url.format(chunks[n - 1][0])) for n in lines], SC.LEDGER_SCHEMA).write.mode("append").parquet(landing)
+        SC.stream_month_bundles(spark, landing, routed, members, mirror, dest, state, str(tmp_path / "checkpoint")).awaitTermination()
+        seen.append({r.group_id: r.n_files for r in SC.read_receipts(spark, state).collect()})
+    assert seen == [{"1601": 1}, {"1601": 2, "1602": 1}, {"1601": 2, "1602": 1}]
+    assert sorted(AR.read_bundle(f"{dest}1601.tbz")) == [("1601/a.pdf", b"1601/a.pdf"), ("1601/c.pdf", b"1601/c.pdf")]
