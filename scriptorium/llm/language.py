@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +21,15 @@ from ..session import materialize, work_dir
 from .textbytes import WordFinder, WordTable, mix, not_white, text_blocks
 from .worker import shared
 
-DEPTH = 4
-#: Most tree nodes, and most words, in one broadcast.
-NODES, FREQUENT = 6_000_000, 1_000_000
-#: Predictions that a worker remembers before it starts afresh.
-MEMO = 1_500_000
+DEPTH = 6
+#: Most runs of ``DEPTH`` + 1 bytes, and most words, in one broadcast.
+RUNS, FREQUENT = 4_000_000, 1_000_000
+#: Groups that contexts are dealt to by their last two bytes.
+GROUPS = 1009
 #: Distinct keys that a task counts before it passes the counts on.
 TALLY = 4_000_000
 
-_GRAM, _WORD = 0, 1
+_GRAM, _WORD, _OTHER = 0, 1, 2
 
 
 def _grams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +46,14 @@ def _grams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return grams, offsets + DEPTH * np.arange(len(offsets))
 
 
+def _real(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """False for the padding between texts, but for one end mark each."""
+    real = np.ones(len(grams), bool)
+    for k in range(1, DEPTH):
+        real[starts[1:] - k] = False
+    return real
+
+
 def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     if counts is None:
         keys = np.sort(keys)
@@ -59,12 +68,13 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 
 def corpus_counts(docs: DataFrame, text: str, train: str) -> DataFrame:
     """``(kind, key, n)``: how often the texts where ``train`` is true hold each
-    word (by its hash) and each run of ``DEPTH`` + 1 bytes."""
+    word (by its hash) and each run of ``DEPTH`` + 1 bytes, and how often the
+    other texts hold each run."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = WordFinder(not_white())
-        held: dict[int, list] = {_GRAM: [], _WORD: []}
-        sizes = {_GRAM: 0, _WORD: 0}
+        held: dict[int, list] = {_GRAM: [], _WORD: [], _OTHER: []}
+        sizes = dict.fromkeys(held, 0)
 
         def merged(kind: int, least: int) -> Iterator[pa.RecordBatch]:
             if sizes[kind] > least:
@@ -76,16 +86,17 @@ def corpus_counts(docs: DataFrame, text: str, train: str) -> DataFrame:
                     yield pa.record_batch([kinds, pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
 
         for batch in batches:
-            texts = batch.column(0).filter(batch.column(1))
-            for _, offsets, data in text_blocks(texts):
-                grams, starts = _grams(offsets, data)
-                real = np.ones(len(grams), bool)
-                for k in range(1, DEPTH):  # padding between texts is no text
-                    real[starts[1:] - k] = False
-                for kind, keys in ((_GRAM, grams[real]), (_WORD, finder.find(offsets, data).hashes)):
-                    held[kind].append(_counted(keys))
-                    sizes[kind] += len(held[kind][-1][0])
-                    yield from merged(kind, TALLY)
+            for train in (True, False):
+                texts = batch.column(0).filter(batch.column(1) if train else pc.invert(batch.column(1)))
+                for _, offsets, data in text_blocks(texts):
+                    grams, starts = _grams(offsets, data)
+                    found = {_GRAM if train else _OTHER: grams[_real(grams, starts)]}
+                    if train:
+                        found[_WORD] = finder.find(offsets, data).hashes
+                    for kind, keys in found.items():
+                        held[kind].append(_counted(keys))
+                        sizes[kind] += len(held[kind][-1][0])
+                        yield from merged(kind, TALLY)
         for kind in held:
             yield from merged(kind, 0)
 
@@ -120,123 +131,110 @@ def _decisions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.uint64(1 << k) | last >> np.uint64(8 - k), last >> np.uint64(7 - k) & np.uint64(1)
 
 
-def _node(grams: np.ndarray, depth: int, path: np.ndarray) -> np.ndarray:
-    """Key of the tree node for the last ``depth`` bytes of context."""
-    context = grams >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)
-    return np.uint64(depth << 56) | context << np.uint64(8) | path
+def _odds(counts: np.ndarray) -> np.ndarray:
+    return (counts[:, 1] + 0.5) / (counts.sum(axis=1) + 1)
+
 
+def _subtree(table: pa.Table) -> pa.Table:
+    """Predictions from contexts of two bytes and more, for all contexts that end
+    in certain two bytes.
 
-def _subtree(keys: tuple, table: pa.Table) -> pa.Table:
-    """All nodes below the root whose context ends in one given byte."""
-    grams, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float)
+    Has a row for each run of bytes: how often all texts hold it (``n``), and the
+    probabilities of its eight decisions, NaN where training texts lack the last
+    two bytes of the context.  Further rows, without ``n``, hold what the nodes of
+    these contexts add to those of one byte.
+
+    Runs that only other texts hold have nodes without counts, which leave the
+    mixture as it is.
+    """
+    grams, place = np.unique(table["key"].to_numpy().view(np.uint64), return_inverse=True)
+    n = table["n"].to_numpy()
+    trained = np.bincount(place, n * (table["kind"].to_numpy() == _GRAM), len(grams))
     steps = list(_decisions(grams))
-    out, below, root = [], None, None
-    for depth in range(DEPTH, -1, -1):
-        nodes, place = np.unique(np.concatenate([_node(grams, depth, p) for p, _ in steps]), return_inverse=True)
-        ones = np.bincount(place, np.concatenate([n * b for _, b in steps]), len(nodes))
-        counts = np.stack([np.bincount(place, np.tile(n, 8), len(nodes)) - ones, ones], axis=1)
-        if below is not None:
-            context = (below[0] >> np.uint64(8) & np.uint64((1 << 8 * depth) - 1)) << np.uint64(8)
-            parent = np.uint64(depth << 56) | context | below[0] & np.uint64(255)
-            product = np.bincount(np.searchsorted(nodes, parent), below[1], len(nodes))
-        if not depth:
-            root = np.zeros((256, 3))
-            root[(nodes & np.uint64(255)).astype(int)] = np.column_stack([counts, product])
+    # a node's key is its context, then the decisions before it
+    nodes, leaf = np.unique(np.concatenate([grams & ~np.uint64(255) | path for path, _ in steps]), return_inverse=True)
+    ones = np.bincount(leaf, np.concatenate([trained * outcome for _, outcome in steps]), len(nodes))
+    counts = np.stack([np.bincount(leaf, np.tile(trained, 8), len(nodes)) - ones, ones], axis=1)
+    mixture, one, at = _log_kt(counts[:, 0], counts[:, 1]), _odds(counts), np.arange(len(nodes))
+    for depth in range(DEPTH - 1, 0, -1):
+        seen = counts.any(axis=1)[at]
+        nodes, up = np.unique(nodes & np.uint64((1 << 8 * depth + 8) - 1), return_inverse=True)
+        counts = np.stack([np.bincount(up, c, len(nodes)) for c in counts.T], axis=1)
+        below = np.bincount(up, mixture, len(nodes))
+        if depth == 1:
+            one[~seen] = np.nan
             break
-        weight, mixture = (np.ones(len(nodes)), _log_kt(counts[:, 0], counts[:, 1])) if below is None else _mixed(counts, product)
-        out.append((nodes, (counts[:, 1] + 0.5) / (counts.sum(axis=1) + 1), weight))
-        below = nodes, mixture
-    nodes, odds, weights = (np.concatenate(x) for x in zip(*out[::-1], strict=True))
-    columns = [nodes.tobytes(), odds.astype(np.float32).tobytes(), weights.astype(np.float32).tobytes(), root.tobytes()]
-    return pa.table({
-        "last": pa.array([keys[0].as_py()], pa.int64()), "size": pa.array([len(nodes)], pa.int64()),
-        **{k: pa.array([x], pa.binary()) for k, x in zip(("nodes", "odds", "weights", "root"), columns, strict=True)},
-    })
-
-
-def _predict(grams: np.ndarray, model: dict) -> np.ndarray:
-    """log10 probability of the last byte of each gram after the others."""
+        weight, mixture = _mixed(counts, below)
+        at, odds = up[at], _odds(counts)
+        # a context never seen says nothing against its parent
+        one = np.where(seen, weight[at] * odds[at] + (1 - weight[at]) * one, odds[at])
+    one = one[leaf].reshape(8, -1)
+    odds = np.stack([np.where(outcome == 1, p, 1 - p) for p, (_, outcome) in zip(one, steps, strict=True)], axis=1)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(0, odds.size + 1, 8, np.int32)), pa.array(odds.ravel(), pa.float32()))
+    none, names = pa.nulls(len(grams), pa.float64()), ["key", "n", "odds", "zeros", "ones", "below"]
+    total = pa.array(np.bincount(place, n, len(grams)).astype(np.int64))
+    runs = pa.table([pa.array(grams.view(np.int64)), total, lists, none, none, none], names)
+    top = [pa.array(nodes.view(np.int64)), pa.nulls(len(nodes), pa.int64()), pa.nulls(len(nodes), lists.type)]
+    return pa.concat_tables([runs, pa.table([*top, *(pa.array(x) for x in (*counts.T, below))], names)])
+
+
+def _top(nodes: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Odds, weights and whether training texts have them, of the nodes without
+    context and of those with one byte."""
+    at = nodes["key"].to_numpy()
+    counts, below = np.zeros((1 << 16, 2)), np.zeros(1 << 16)
+    counts[at] = np.column_stack([nodes["zeros"].to_numpy(), nodes["ones"].to_numpy()])
+    below[at] = nodes["below"].to_numpy()
+    weight, mixture = _mixed(counts, below)
+    root = counts.reshape(256, 256, 2).sum(axis=0)
+    first, _ = _mixed(root, mixture.reshape(256, 256).sum(axis=0))
+    return [(_odds(root), first, root.any(axis=1)), (_odds(counts), weight, counts.any(axis=1))]
+
+
+def _predict(grams: np.ndarray, odds: np.ndarray, top: list) -> np.ndarray:
+    """log10 probability of the last byte of each gram after the others, given
+    the probabilities of its decisions from contexts of two bytes and more."""
     total = np.zeros(len(grams))
-    for path, outcome in _decisions(grams):
-        odds = [model["root"][0][path.astype(int)]]
-        weights = [model["root"][1][path.astype(int)]]
-        seen = [np.ones(len(grams), bool)]
-        for depth in range(1, DEPTH + 1):
-            keys = _node(grams, depth, path)
-            at = np.minimum(np.searchsorted(model["nodes"], keys), len(model["nodes"]) - 1)
-            seen.append(seen[-1] & (model["nodes"][at] == keys))
-            odds.append(model["odds"][at])
-            weights.append(model["weights"][at])
-        one = odds[DEPTH].astype(float)
-        for depth in range(DEPTH - 1, -1, -1):  # a context never seen says nothing against its parent
-            mixed = weights[depth] * odds[depth] + (1 - weights[depth]) * one
-            one = np.where(seen[depth + 1], mixed, odds[depth])
-        total += np.log10(np.where(outcome == 1, one, 1 - one))
+    for k, (path, outcome) in enumerate(_decisions(grams)):
+        p, seen = odds[:, k].astype(float), ~np.isnan(odds[:, k])
+        for node, (own, weight, known) in ((grams & np.uint64(0xFF00) | path, top[1]), (path, top[0])):
+            node = node.astype(int)
+            here = np.where(outcome == 1, own[node], 1 - own[node])
+            p = np.where(seen, weight[node] * here + (1 - weight[node]) * p, here)
+            seen = known[node]
+        total += np.log10(p)
     return total
 
 
-def _tree_score(text: str, model, name: str) -> Column:
-    """Sum over the bytes whose context ends in one that ``model`` covers."""
+def _run_scores(counts: DataFrame) -> DataFrame:
+    """``(key, n, log)`` of every run of ``DEPTH`` + 1 bytes: how often the texts
+    hold it, and the log10 probability of its last byte after the others."""
+    grams = counts.where(F.col("kind") != _WORD)
+    group = F.expr(f"(shiftright(key, 8) & 65535) % {GROUPS}")
+    parts = materialize(grams.groupBy(group.alias("part")).applyInArrow(
+        _subtree, "key bigint, n bigint, odds array<float>, zeros double, ones double, below double"
+    ))
+    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "below")]
+    top = counts.sparkSession.sparkContext.broadcast(_top(parts.where("n is null").groupBy("key").agg(*sums).toArrow()))
 
     @F.arrow_udf("double")
-    def judge(texts: pa.Array) -> pa.Array:
-        own = model.value
-        memo = shared(f"tree {name}", lambda: {"table": WordTable(MEMO), "log": np.zeros(MEMO)})
-        out = np.zeros(len(texts))
-        for row, offsets, data in text_blocks(texts):
-            grams, starts = _grams(offsets, data)
-            keys = mix(grams)
-            numbers = memo["table"].find(keys)
-            if (numbers < 0).any():
-                new = np.unique(grams[numbers < 0])
-                if memo["table"].count + len(new) > MEMO:
-                    new = np.unique(grams)
-                    memo["table"], memo["log"] = WordTable(max(MEMO, len(new))), np.zeros(max(MEMO, len(new)))
-                covered = own["covers"][(new >> np.uint64(8) & np.uint64(255)).astype(int)]
-                count = memo["table"].count
-                memo["log"][count : count + len(new)][covered] = _predict(new[covered], own)
-                memo["table"].add(mix(new))
-                numbers = memo["table"].find(keys)
-            sums = np.concatenate([[0.0], np.cumsum(memo["log"][numbers])])
-            out[row : row + len(offsets) - 1] = sums[starts[1:] - DEPTH + 1] - sums[starts[:-1]]
-        return pa.array(out)
-
-    return judge(F.col(text))
-
-
-def _tree_models(counts: DataFrame) -> Iterator[dict]:
-    """The tree in parts of at most ``NODES`` nodes (or one byte's subtree), each
-    with the bytes it covers."""
-    grams = counts.where(F.col("kind") == _GRAM).select("key", "n", F.expr("shiftright(key, 8) & 255").alias("last"))
-    parts = materialize(grams.groupBy("last").applyInArrow(
-        _subtree, "last bigint, size bigint, nodes binary, odds binary, weights binary, root binary"
-    ))
-    root = np.zeros((256, 3))
-    for row in parts.select("root").toLocalIterator():
-        root += np.frombuffer(row.root).reshape(256, 3)
-    weight, _ = _mixed(root[:, :2], root[:, 2])
-    top = (root[:, 1] + 0.5) / (root[:, :2].sum(axis=1) + 1), weight
-    groups, size = [[]], 0
-    for row in parts.select("last", "size").orderBy("last").collect():
-        if size + row.size > NODES and groups[-1]:
-            groups.append([])
-            size = 0
-        groups[-1].append(row.last)
-        size += row.size
-    for k, group in enumerate(groups):
-        rows = parts.where(F.col("last").isin(group)).collect() if group else []
-        nodes, odds, weights = (
-            np.frombuffer(b"".join(r[c] for r in rows), t)
-            for c, t in (("nodes", np.uint64), ("odds", np.float32), ("weights", np.float32))
-        )
-        if not len(nodes):
-            nodes, odds, weights = np.zeros(1, np.uint64), np.full(1, 0.5, np.float32), np.ones(1, np.float32)
-        order = np.argsort(nodes)
-        covers = np.zeros(256, bool)
-        covers[group] = True
-        if not k:  # bytes that no training text has as context
-            covers[sorted(set(range(256)) - {x for g in groups for x in g})] = True
-        yield {"nodes": nodes[order], "odds": odds[order], "weights": weights[order], "root": top, "covers": covers}
+    def finish(keys: pa.Array, odds: pa.Array) -> pa.Array:
+        return pa.array(_predict(keys.to_numpy().view(np.uint64), odds.flatten().to_numpy().reshape(-1, 8), top.value))
+
+    return parts.where("n is not null").select("key", "n", finish("key", "odds").alias("log"))
+
+
+def _frequent(rows: DataFrame, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent keys, at most so many, with their values."""
+    rest, least = most, None
+    for level in rows.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        if level["count"] > rest:
+            break
+        rest, least = rest - level["count"], level.n
+    if not least:
+        return np.zeros(0, np.uint64), np.zeros(0)
+    often = rows.where(F.col("n") >= least).select("key", value).toArrow()
+    return often["key"].to_numpy().view(np.uint64), often[value].to_numpy()
 
 
 def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
@@ -249,8 +247,8 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     Columns of these names are replaced.  A null text counts as empty, and a
     null ``train`` as false.
 
-    Frequent words are looked up in a broadcast table; the rest are joined with
-    their counts as rows.
+    Frequent words and runs of bytes are looked up in broadcast tables; the rest
+    are joined with their counts or scores as rows.
     """
     spark = docs.sparkSession
     new = ["tree_score", "word_score", "n_bytes", "n_words", "n_known", "train_words"]
@@ -264,15 +262,9 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     total, distinct = size.n + ends, size.v + (ends > 0)
     below = np.log10(total + 0.1 * (distinct + 1))
 
-    rest, least = FREQUENT, None
-    for level in words.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
-        if level["count"] > rest:
-            break
-        rest, least = rest - level["count"], level.n
-    often = words.where(F.col("n") >= (least or 0)).select("key", "n").toArrow() if least else None
-    keys = often["key"].to_numpy().view(np.uint64) if least else np.zeros(0, np.uint64)
-    order = np.argsort(keys)
-    frequent = spark.sparkContext.broadcast((keys[order], often["n"].to_numpy()[order] if least else keys))
+    frequent = spark.sparkContext.broadcast(_frequent(words, "n", FREQUENT))
+    runs = _run_scores(counts)
+    known_runs = spark.sparkContext.broadcast(_frequent(runs, "log", RUNS))
 
     name = f"words {work_dir(spark, 'words')}"
 
@@ -295,24 +287,36 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
             ))
         return pa.concat_arrays(parts)
 
-    scored = docs.withColumn("words", look_up(F.col("text"))).withColumn("tree", F.lit(0.0))
-    for k, model in enumerate(_tree_models(counts)):
-        if k:  # one part of the tree in memory at a time
-            scored = materialize(scored)
-        shared_model = spark.sparkContext.broadcast(model)
-        scored = scored.withColumn("tree", F.col("tree") + _tree_score("text", shared_model, f"{name} {k}"))
-    scored = materialize(scored.select(
-        "row", "tree", "words", F.length(F.col("text").cast("binary")).cast("bigint").alias("n_bytes"),
-        F.monotonically_increasing_id().alias("at"),
+    @F.arrow_udf("score double, rare array<bigint>")
+    def look_up_runs(texts: pa.Array) -> pa.Array:
+        keys, logs = known_runs.value
+        table, parts = shared(f"{name} runs", lambda: _table(mix(keys))), []
+        logs = np.append(logs, 0.0)
+        for _, offsets, data in text_blocks(texts):
+            grams, starts = _grams(offsets, data)
+            real = _real(grams, starts)
+            grams, first = grams[real], offsets + np.arange(len(offsets))
+            at = table.find(mix(grams))
+            sums = np.concatenate([[0.0], np.cumsum(logs[at])])[first]
+            rare = np.concatenate([[0], np.cumsum(at < 0)])[first]
+            lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(grams[at < 0].view(np.int64)))
+            parts.append(pa.StructArray.from_arrays([pa.array(np.diff(sums)), lists], ["score", "rare"]))
+        return pa.concat_arrays(parts)
+
+    scored = materialize(docs.select(
+        "row", look_up("text").alias("words"), look_up_runs("text").alias("runs"),
+        F.length(F.col("text").cast("binary")).cast("bigint").alias("n_bytes"), F.monotonically_increasing_id().alias("at"),
     ))
     rare = scored.select("at", F.explode("words.rare").alias("key")).join(words.select("key", "n"), "key", "left")
     rare = rare.groupBy("at").agg(
         F.count("n").alias("known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(below)).alias("score")
     )
+    rare_runs = scored.select("at", F.explode("runs.rare").alias("key")).join(runs.select("key", "log"), "key")
+    rare_runs = rare_runs.groupBy("at").agg(F.sum("log").alias("tree"))
     end = float(np.log10(ends + 0.1) - below)
-    return scored.join(rare.select("at", F.struct("known", "score").alias("rare")), "at", "left").select(
+    return scored.join(rare.select("at", F.struct("known", "score").alias("rare")), "at", "left").join(rare_runs, "at", "left").select(
         "row.*",
-        F.col("tree").alias("tree_score"),
+        (F.col("runs.score") + F.coalesce("tree", F.lit(0.0))).alias("tree_score"),
         (F.col("words.score") + F.coalesce("rare.score", F.lit(0.0)) + end).alias("word_score"),
         "n_bytes",
         (F.col("words.n_words") + 1).alias("n_words"),

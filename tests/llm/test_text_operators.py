@@ -4,12 +4,14 @@ All texts, conversations and ratings here are made up for the tests.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,10 +184,54 @@ def test_language_models_score_texts(spark):
     bits = {k: -r.tree_score / max(r.n_bytes, 1) for k, r in rows.items()}
     assert bits[12] < 0.6 < bits[len(texts) - 1]
     # over all next bytes, the predictions after one context add up to 1
-    grams = np.uint64(0x2074610000) + np.arange(256, dtype=np.uint64)
-    root = np.full(256, 0.3), np.full(256, 0.5)
-    model = {"nodes": np.zeros(1, np.uint64), "odds": np.full(1, 0.5), "weights": np.ones(1), "root": root}
-    assert np.isclose((10 ** language._predict(grams, model)).sum(), 1)
+    grams = np.int64(0x61742074610000) + np.arange(256)
+    rows = pa.table({"kind": np.where(grams % 3, 2, 0), "key": grams, "n": grams % 7 + 1})
+    found = language._subtree(rows)
+    odds = np.array(found["odds"].to_pylist()[:256], np.float32)
+    top = language._top(found.slice(256))
+    assert np.isclose((10 ** language._predict(grams.view(np.uint64), odds, top)).sum(), 1)
+
+
+@pytest.mark.parametrize("most", [300, 4_000_000])
+def test_context_tree_matches_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(language, "RUNS", most)  # with runs joined as rows, and without
+    rng = random.Random(9)
+    # the byte after "same-" depends on the one before it
+    texts = [*ODD, *(" ".join(rng.choice(["asame-x", "bsame-y"]) for _ in range(20)) for _ in range(20)), prose(rng, 30)]
+    split = [re.sub(b"[A-Z]", lambda m: m[0].lower(), (t or "").encode()) + b"\xff" for t in texts]
+    tree = defaultdict(lambda: [0, 0])
+
+    def nodes(text, i):
+        context = (b"\xff" * 6 + text)[i : i + 6]
+        for k in range(8):
+            yield [(context[6 - d :], k, text[i] >> (8 - k)) for d in range(7)], text[i] >> (7 - k) & 1
+
+    for k, text in enumerate(split):
+        for i in range(len(text) if k % 4 else 0):
+            for path, bit in nodes(text, i):
+                for node in path:
+                    tree[node][bit] += 1
+    kt = {x: math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi) for x, (a, b) in tree.items()}
+    below, mixed = defaultdict(float), {}
+    for node in sorted(tree, key=lambda x: -len(x[0])):
+        mixed[node] = kt[node] if len(node[0]) == 6 else np.logaddexp(kt[node], below[node]) - math.log(2)
+        if node[0]:
+            below[node[0][1:], *node[1:]] += mixed[node]
+    want = []
+    for text in split:
+        total = 0
+        for i in range(len(text)):
+            for path, bit in nodes(text, i):
+                p = None
+                for node in reversed([x for x in path if x in tree] or path[:1]):
+                    own = (tree[node][bit] + 0.5) / (sum(tree[node]) + 1) if node in tree else 0.5
+                    weight = 1 if p is None else 1 / (1 + math.exp(min(below[node] - kt[node], 60)))
+                    p = weight * own + (1 - weight) * (p or 0)
+                total += math.log10(p)
+        want.append(total)
+    docs = table(spark, texts).withColumn("train", F.col("doc_id") % 4 != 0)
+    got = {r.doc_id: r.tree_score for r in language.score_texts(docs, "train").collect()}
+    assert np.allclose([got[k] for k in range(len(texts))], want, rtol=1e-5)
 
 
 def test_chat_tree_round_trip(spark):
