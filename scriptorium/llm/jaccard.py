@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def _summaries(docs: DataFrame) -> DataFrame:
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = WordFinder(not_white())
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0)
             for row, offsets, data in text_blocks(batch.column(1)):
                 sets = _shingles(finder, offsets, data)
                 n = np.array([len(s) for s in sets])
@@ -84,16 +85,16 @@ def _summaries(docs: DataFrame) -> DataFrame:
                 first = np.concatenate([np.ones(min(len(tokens), 1), bool), tokens[1:] != tokens[:-1]])
                 alone = first & np.append(first[1:], True)[: len(first)]
                 sums = [np.bincount(owner[x], minlength=len(sets)) for x in (judged, judged & ~alone)]
-                own = ids[row : row + len(sets)]
+                own = ids.slice(row, len(sets))
                 yield pa.record_batch(
-                    [pa.nulls(len(sets), pa.int64()), pa.array(own, pa.int64()), pa.array(n, pa.int64()),
+                    [pa.nulls(len(sets), pa.int64()), own, pa.array(n, pa.int64()),
                      pa.array(prints[:, 0].view(np.int64)), pa.array(prints[:, 1].view(np.int64)),
                      *(pa.array(x, pa.int32()) for x in sums)],
                     [x.split()[0] for x in schema.split(", ")],
                 )
-                tokens, owner, known = tokens[first], own[owner[first]], (alone & judged)[first]
+                tokens, owner, known = tokens[first], own.take(pa.array(owner[first])), (alone & judged)[first]
                 yield pa.record_batch(
-                    [pa.array(tokens.view(np.int64)), pa.array(owner, pa.int64(), mask=~known),
+                    [pa.array(tokens.view(np.int64)), pc.if_else(pa.array(known), owner, None),
                      *(pa.nulls(len(tokens), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
                     [x.split()[0] for x in schema.split(", ")],
                 )
@@ -108,12 +109,13 @@ def _ordered_sets(docs: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = WordFinder(not_white())
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids = batch.column(0)
             for row, offsets, data in text_blocks(batch.column(1)):
                 sets = _shingles(finder, offsets, data)
                 n = np.array([len(s) for s in sets])
-                columns = [np.repeat(ids[row : row + len(sets)], n), np.repeat(n, n), np.concatenate(sets).view(np.int64)]
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in columns], ["id", "n", "token"])
+                own = ids.take(pa.array(np.repeat(np.arange(row, row + len(sets)), n)))
+                columns = [np.repeat(n, n), np.concatenate(sets).view(np.int64)]
+                yield pa.record_batch([own, *(pa.array(x, pa.int64()) for x in columns)], ["id", "n", "token"])
 
     tokens = materialize(docs.mapInArrow(split, "id bigint, n bigint, token bigint"))
     common = tokens.groupBy("token").count().where("count > 1")
@@ -292,6 +294,7 @@ def similar_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
         *same, F.coalesce("label", "first").alias("component_id")
     )
     linked = sets.join(classes, same, "left").select(
-        F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(id), F.col("n").alias("n_shingles"),
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
     )
     return linked

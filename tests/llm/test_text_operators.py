@@ -108,7 +108,9 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
                     own[rng.randrange(size)] = prose(rng, 1)
                 texts.append(" ".join(own))
     texts += [f"{shared} {prose(rng, 10)}" for _ in range(40)] + [prose(rng, 80) for _ in range(30)]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(table(spark, texts)).collect()}
+    nameless = table(spark, [texts[-1], texts[20], None]).withColumn("doc_id", F.lit(None).cast("bigint"))
+    rows = jaccard.similar_groups(table(spark, texts).union(nameless).coalesce(3)).collect()
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in rows if r.doc_id is not None}
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -121,6 +123,8 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
                 low, high = sorted((label[a], label[b]))
                 label = [low if x == high else x for x in label]
     assert got == {k: (len(sets[k]), label[k]) for k in range(len(texts))}
+    without = sorted((r.n_shingles, r.component_id) for r in rows if r.doc_id is None)
+    assert without == [(n, None) for n in sorted([0, len(sets[-1]), len(sets[20])])]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
