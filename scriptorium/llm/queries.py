@@ -12,12 +12,15 @@ from . import (
     decontaminate,
     jaccard,
     language,
+    middle,
     neighbours,
     packing,
     quality,
+    resample,
     sharding,
     tokenfiles,
     toxicity,
+    webtext,
 )
 
 
@@ -130,3 +133,25 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read_table(spark, root, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def middles_last(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut at line ends and rearranged to fill in its middle, with
+    digests of the result and of the text restored from it."""
+    docs = middle.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return docs.select(
+        "doc_id", F.col("middle.n_lines").alias("n"), "middle.form", "middle.prefix_chars", "middle.middle_chars",
+        digest(F.col("middle.text")).alias("output_sha256"), digest(middle.restore()).alias("restored_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", webtext.extract_text().alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The tenth of the documents drawn for its likeness to the benchmark."""
+    return resample.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
