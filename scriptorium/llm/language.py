@@ -23,7 +23,7 @@ from .worker import shared
 
 DEPTH = 6
 #: Most runs of ``DEPTH`` + 1 bytes, and most words, in one broadcast.
-RUNS, FREQUENT = 4_000_000, 1_000_000
+RUNS, FREQUENT = 2_000_000, 500_000
 #: Groups that contexts are dealt to by their last two bytes.
 GROUPS = 1009
 #: Distinct keys that a task counts before it passes the counts on.
@@ -101,7 +101,8 @@ def corpus_counts(docs: DataFrame, text: str, train: str) -> DataFrame:
             yield from merged(kind, 0)
 
     rows = docs.select(text, train).mapInArrow(count, "kind int, key bigint, n bigint")
-    return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    # tasks have counted already, so rows meet before they are added up
+    return rows.repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -262,22 +263,20 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     total, distinct = size.n + ends, size.v + (ends > 0)
     below = np.log10(total + 0.1 * (distinct + 1))
 
-    frequent = spark.sparkContext.broadcast(_frequent(words, "n", FREQUENT))
+    frequent = spark.sparkContext.broadcast(_frequent(words.withColumn("log", F.log10(F.col("n") + 0.1) - float(below)), "log", FREQUENT))
     runs = _run_scores(counts)
-    known_runs = spark.sparkContext.broadcast(_frequent(runs, "log", RUNS))
+    known_runs = spark.sparkContext.broadcast(_frequent(runs.withColumn("log", F.col("log").cast("float")), "log", RUNS))
 
     name = f"words {work_dir(spark, 'words')}"
 
     @F.arrow_udf("n_words bigint, known bigint, score double, rare array<bigint>")
     def look_up(texts: pa.Array) -> pa.Array:
-        keys, n = frequent.value
         finder, parts = WordFinder(not_white()), []
-        table = shared(name, lambda: _table(keys))
-        logs = np.append(np.log10(n + 0.1) - below, 0.0)
+        table, logs = shared(name, lambda: _table(*frequent.value))
         for _, offsets, data in text_blocks(texts):
             found = finder.find(offsets, data)
             at = table.find(found.hashes)
-            sums = np.concatenate([[0.0], np.cumsum(logs[at])])[found.first]
+            sums = np.concatenate([[0.0], np.cumsum(logs[at], dtype=float)])[found.first]
             rare = np.concatenate([[0], np.cumsum(at < 0)])[found.first]
             lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(found.hashes[at < 0].view(np.int64)))
             number = found.counts()
@@ -289,15 +288,13 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("score double, rare array<bigint>")
     def look_up_runs(texts: pa.Array) -> pa.Array:
-        keys, logs = known_runs.value
-        table, parts = shared(f"{name} runs", lambda: _table(mix(keys))), []
-        logs = np.append(logs, 0.0)
+        (table, logs), parts = shared(f"{name} runs", lambda: _table(*known_runs.value, mixed=True)), []
         for _, offsets, data in text_blocks(texts):
             grams, starts = _grams(offsets, data)
             real = _real(grams, starts)
             grams, first = grams[real], offsets + np.arange(len(offsets))
             at = table.find(mix(grams))
-            sums = np.concatenate([[0.0], np.cumsum(logs[at])])[first]
+            sums = np.concatenate([[0.0], np.cumsum(logs[at], dtype=float)])[first]
             rare = np.concatenate([[0], np.cumsum(at < 0)])[first]
             lists = pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(grams[at < 0].view(np.int64)))
             parts.append(pa.StructArray.from_arrays([pa.array(np.diff(sums)), lists], ["score", "rare"]))
@@ -325,7 +322,9 @@ def score_texts(docs: DataFrame, train: str, text: str = "text") -> DataFrame:
     )
 
 
-def _table(keys: np.ndarray) -> WordTable:
+def _table(keys: np.ndarray, values: np.ndarray, mixed: bool = False) -> tuple[WordTable, np.ndarray]:
+    """Finds keys, or their mixed bits, and the values in the same order with a 0
+    behind them for keys not found."""
     table = WordTable(max(len(keys), 1))
-    table.add(keys)
-    return table
+    table.add(mix(keys) if mixed else keys)
+    return table, np.append(values, values.dtype.type(0))
