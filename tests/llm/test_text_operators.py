@@ -8,7 +8,7 @@ import math
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -196,9 +196,10 @@ def test_language_models_score_texts(spark):
     assert np.isclose((10 ** language._predict(grams.view(np.uint64), odds, top)).sum(), 1)
 
 
-@pytest.mark.parametrize("most", [300, 4_000_000])
-def test_context_tree_matches_brute_force(spark, monkeypatch, most):
-    monkeypatch.setattr(language, "RUNS", most)  # with runs joined as rows, and without
+@pytest.mark.parametrize("most", [20, 2_000_000])
+def test_language_models_match_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(language, "RUNS", most)  # with runs and words joined as rows, and without
+    monkeypatch.setattr(language, "FREQUENT", most // 4)
     rng = random.Random(9)
     # the byte after "same-" depends on the one before it
     texts = [*ODD, *(" ".join(rng.choice(["asame-x", "bsame-y"]) for _ in range(20)) for _ in range(20)), prose(rng, 30)]
@@ -234,8 +235,14 @@ def test_context_tree_matches_brute_force(spark, monkeypatch, most):
                 total += math.log10(p)
         want.append(total)
     docs = table(spark, texts).withColumn("train", F.col("doc_id") % 4 != 0)
-    got = {r.doc_id: r.tree_score for r in language.score_texts(docs, "train").collect()}
-    assert np.allclose([got[k] for k in range(len(texts))], want, rtol=1e-5)
+    got = {r.doc_id: r for r in language.score_texts(docs, "train").collect()}
+    assert np.allclose([got[k].tree_score for k in range(len(texts))], want, rtol=1e-5)
+    words = [[*re.findall(rb"[^\x20\x09-\x0D]+", t[:-1]), "end"] for t in split]
+    seen = Counter(w for k, own in enumerate(words) if k % 4 for w in own)
+    below = seen.total() + 0.1 * (len(seen) + 1)
+    for k, own in enumerate(words):
+        assert (got[k].n_words, got[k].n_known, got[k].train_words) == (len(own), sum(w in seen for w in own), seen.total())
+        assert math.isclose(got[k].word_score, sum(math.log10((seen[w] + 0.1) / below) for w in own), rel_tol=1e-9)
 
 
 def test_chat_tree_round_trip(spark):
