@@ -272,19 +272,32 @@ def test_chat_tree_round_trip(spark):
         at += len(r.ids) // 4
 
 
-def test_neighbours_recall_and_ties(spark):
+@pytest.mark.parametrize("cell,grouped", [(20_000, False), (150, False), (150, True)])
+def test_neighbours_match_brute_force(spark, monkeypatch, cell, grouped):
+    monkeypatch.setattr(neighbours, "CELL", cell)  # one cell, and several
     rng = np.random.default_rng(8)
     points = np.concatenate([rng.normal(size=(1500, 16)), np.tile(rng.normal(size=16), (300, 1))])
+    if grouped:
+        points[:1500] = 0.05 * points[:1500] + np.repeat(rng.normal(size=(15, 16)), 100, axis=0)
     rows = [(k, [float(x) for x in p]) for k, p in enumerate(points)]
     rows += [(9001, None), (9002, [0.0] * 16), (9003, [float("nan")] * 16), (None, [1.0] * 16), (9004, [None] * 16)]
     vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     found = defaultdict(list)
-    for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20).orderBy("query_id", "rank").collect():
-        found[r.query_id].append(r.vec_id)
+    for r in neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"), 20).collect():
+        found[r.query_id].append((r.rank, r.vec_id, r.score))
     hit = 0
     for q, own in found.items():
-        scores = points @ points[q]
+        scores = (points * points[q]).sum(axis=1)
+        assert [x[0] for x in sorted(own)] == list(range(1, 21)) and q not in {x[1] for x in own}
+        assert all(np.isclose(s, scores[v]) for _, v, s in own)
+        assert [(-s, v) for _, v, s in sorted(own)] == sorted((-s, v) for _, v, s in own)
         scores[q] = -np.inf
-        hit += len({*np.lexsort((np.arange(len(points)), -scores))[:20].tolist()} & {*own})
+        hit += len({*np.lexsort((np.arange(len(points)), -scores))[:20].tolist()} & {x[1] for x in own})
     assert len(found) == 90 and hit >= 0.95 * 20 * 90
     assert neighbours.nearest(vectors.where("false"), vectors.where("false"), 5).count() == 0
+
+
+def test_a_common_vector_is_dealt_to_several_cells():
+    rng = np.random.default_rng(9)
+    points = np.concatenate([rng.normal(size=(600, 8)), np.tile(rng.normal(size=8), (400, 1)) + np.arange(400)[:, None] * 1e-13])
+    assert np.bincount(neighbours.Cells(points, 3).find(points)).max() < 2 * len(points) / 8
