@@ -13,13 +13,29 @@ from .. import schemas
 
 PAGE_KEY = ["chain", "page_seq", "fetched_at"]
 
-# Local name of the document element, after an optional declaration and comments.
-_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<(?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*)"
+# Name of the document element (1) and its local part (2), after an optional
+# declaration and comments.
+_ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<((?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*))"
+# Where markup-like text may stand that is none.
+_ASIDE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
 
 
 def root_element(xml: Column) -> Column:
     """Local name of the document element, ``''`` when there is none."""
-    return F.regexp_extract(xml, _ROOT, 1)
+    return F.regexp_extract(xml, _ROOT, 2)
+
+
+def ends_with_root(xml: Column) -> Column:
+    """Only white space, comments and processing instructions follow the document
+    element.  ``from_xml`` stops reading at its end tag, so it accepts anything
+    behind it.  The element must not hold another one of its own name."""
+    body = F.when(xml.contains("<!"), F.regexp_replace(xml, _ASIDE, "")).otherwise(xml)
+    end = F.concat(F.lit("</"), F.regexp_extract(xml, _ROOT, 1))
+    before = F.call_function("substring_index", body, end, F.lit(1))
+    rest = F.regexp_replace(F.substring(body, F.length(before) + 1, F.length(body)), r"(?s)<\?.*?\?>", "")
+    return F.when(rest != "", rest.rlike(r"^</[^<>]*>\s*$")).otherwise(
+        F.regexp_replace(body, r"(?s)<\?.*?\?>", "").rlike(r"^\s*<[^<]*/>\s*$")  # one empty element
+    )
 
 
 def is_list_request(url: Column) -> Column:
@@ -31,8 +47,10 @@ def is_record_request(url: Column) -> Column:
 
 
 def parse(xml: Column, schema: str) -> Column:
-    """``from_xml`` with the fixed options of this library."""
-    return F.from_xml(xml, schema, schemas.XML_OPTIONS)
+    """``from_xml`` with the fixed options of this library.  A body that goes on
+    after its document element is corrupt, like one that breaks off."""
+    whole = F.when(xml.isNull() | ends_with_root(xml), xml).otherwise(F.lit("<"))
+    return F.from_xml(whole, schema, schemas.XML_OPTIONS)
 
 
 def parsed_pages(pages: DataFrame, schema: str, *keep: str) -> DataFrame:

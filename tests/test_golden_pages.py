@@ -2,12 +2,14 @@
 
 from collections import Counter
 
+from brute import parse
 from pages import AUTHOR, GET, THEORY, inspire_page, marc_record, pages_df
 from pyspark.sql import functions as F
 
 from scriptorium.operators import arxiv as AX
 from scriptorium.operators import catalog as C
 from scriptorium.operators import inspire as IN
+from scriptorium.operators import loads as L
 from scriptorium.operators import responses as R
 
 ARXIV_PAGE = """<OAI-PMH xmlns="http://www.openarchives.org/OAI/2.0/">
@@ -194,3 +196,28 @@ def test_parse_appears_once_in_the_plan(spark):
     stored = IN.first_accepted(IN.classify(IN.list_records(pages)))
     plan = stored.where(F.col("publication_date").isNull())._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_xml(") == 1
+
+
+def test_nothing_may_follow_the_root_element(spark, tmp_path):
+    prefixed = marc_record("9", [THEORY, AUTHOR])
+    good = [INSPIRE_PAGE + x for x in ("", "\n \t", "<!-- </OAI-PMH> --> ", "<?note </OAI-PMH><x>?>\n<!-- a --><?b?>")]
+    good += ['<?xml version="1.0"?><!-- </OAI-PMH> -->' + INSPIRE_PAGE, INSPIRE_PAGE.replace("Strings", "<![CDATA[</OAI-PMH>]]>")]
+    good += [inspire_page(prefixed).replace("<OAI-PMH xmlns", "<o:OAI-PMH xmlns:o").replace("</OAI-PMH", "</o:OAI-PMH"), "<OAI-PMH/>", "<OAI-PMH a='/'/>\n<!-- x -->"]
+    bad = [INSPIRE_PAGE + x for x in ("garbage", "<more/>", INSPIRE_PAGE, "<OAI-PMH/>", "<!-- open", "<?open", "&amp;", "</OAI-PMH>")]
+    bad += [INSPIRE_PAGE[:-3], "<OAI-PMH/>x", "<OAI-PMH/><OAI-PMH/>", "", "text"]
+    for xml in good + bad:
+        assert (parse(xml) is not None) == (xml in good), xml[-60:]
+    pages = pages_df(spark, good + bad)
+    ok = {r.page_seq: r.parse_ok for r in R.page_status(pages, "inspire").collect()}
+    assert [ok[k] for k in sorted(ok)] == [True] * len(good) + [False] * len(bad)
+    assert R.invalid_responses(pages, "inspire").where("reason in ('unparsable', 'empty')").count() == len(bad)
+    assert {r.page_seq for r in IN.list_records(pages).collect()} == set(sorted(ok)[:7])
+    assert R.explode_inspire(pages).select("page_seq").distinct().count() == 7
+    singles = pages_df(spark, [SINGLE, SINGLE + "x"], chain="inspire:record:1", url=GET)
+    assert IN.single_records(singles).count() == 1
+    for load, page, source in ((L.load_inspire, INSPIRE_PAGE, C.INSPIRE), (L.load_arxiv, ARXIV_PAGE, C.ARXIV)):
+        catalog = C.Catalog(spark, str(tmp_path / source))
+        result = load(catalog, pages_df(spark, [page + "<more/>"]))
+        assert catalog.stored(source).count() == 0 and [r.reason for r in result.set_aside.collect()] == ["unparsable"]
+        load(catalog, pages_df(spark, [page + "<!-- more -->"]))
+        assert catalog.stored(source).count() == 1
