@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import catalog as C
+from ..operators import differences as D
+from ..operators import feed as FD
 from ..operators import maintenance as MT
-from ..operators.loads import load_arxiv, load_inspire
+from ..operators.loads import load_arxiv, load_inspire, split_by_fetch_time
 from ..session import materialize, work_dir
 from ..sources.snapshot import export_snapshot, import_snapshot
 from ..sources.tables import read_table
@@ -52,6 +54,35 @@ def catalog_request_outcomes(spark: SparkSession, root: str, target_path: str |
     return materialize(outcomes)
 
 
+def inspire_feed_sync(spark: SparkSession, root: str, catalog_path: str | None = None, target_path: str | None = None) -> DataFrame:
+    """Bring a catalog (a new one when no path is given) in line with all landed
+    pages: the newest version of each paper replaces the stored one, and deleted or
+    no longer accepted papers go.  Writes a new snapshot and returns its papers."""
+    catalog = C.Catalog(spark, catalog_path or work_dir(spark, "no-catalog-yet"))
+    target = C.Catalog(spark, target_path or work_dir(spark, "synchronised"))
+    return C.inspire_papers(FD.sync_inspire(catalog, inspire_pages(spark, root), target).stored(C.INSPIRE))
+
+
+def catalog_snapshot_diff(
+    spark: SparkSession, root: str, cutoff: str = "2025-06-01T00:00:00Z", difference_path: str | None = None
+) -> DataFrame:
+    """What changed between a catalog loaded from the pages fetched before ``cutoff``
+    and one synchronised with all pages.
+
+    The difference is written with the full new papers and applied to the old
+    snapshot; the job fails unless that gives the new one.
+    """
+    pages = inspire_pages(spark, root)
+    old, new, updated = (C.Catalog(spark, work_dir(spark, f"{x}-snapshot")) for x in ("old", "new", "updated"))
+    load_inspire(old, split_by_fetch_time(pages, cutoff)[0])
+    FD.sync_inspire(old, pages, new)
+    before, after = old.stored(C.INSPIRE), new.stored(C.INSPIRE)
+    difference = D.write_difference(before, after, difference_path or work_dir(spark, "difference"))
+    old.replace_into(C.INSPIRE, D.apply_difference(before, difference), updated)
+    D.require_equal(updated.stored(C.INSPIRE), after)
+    return difference.drop("paper")
+
+
 _ROUNDTRIP = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
