@@ -1,4 +1,9 @@
-"""Lookups by paper, author, citation, date and title across both sources."""
+"""Lookups by paper, author, citation, date and title across both sources.
+
+Lookups by a key read tables laid out for it.  They take the folder of published
+tables as ``tables``; without one, the tables they need are published first from the
+landed pages.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +11,35 @@ from pyspark.sql import functions as F
 from ..functions.text import datestamp_day, normalize_title
 from ..operators import catalog as C
 from ..operators.corpus import mirror_manifest
+from ..operators.lookup_tables import LookupTables
+from ..session import work_dir
 from ..sources.tables import read_table
 from .common import arxiv_stored, inspire_stored
 
 
+def publish_lookup_tables(spark: SparkSession, root: str, *only: str, path: str | None = None) -> LookupTables:
+    """Lookup tables (all, or those named) of the papers that a load of every landed
+    page stores."""
+    catalog = C.Catalog(spark, work_dir(spark, "catalog"))
+    if not only or {"inspire", "citations", "names"} & {*only}:
+        catalog.append(C.INSPIRE, inspire_stored(spark, root))
+    if not only or {"arxiv", "names"} & {*only}:
+        catalog.append(C.ARXIV, arxiv_stored(spark, root))
+    return LookupTables(spark, path or work_dir(spark, "lookup-tables")).publish(catalog, *only)
+
+
+def _tables(spark: SparkSession, root: str, tables: str | None, *needed: str) -> LookupTables:
+    return LookupTables(spark, tables) if tables else publish_lookup_tables(spark, root, *needed)
+
+
 def requested_ids(spark: SparkSession, root: str) -> DataFrame:
     """Distinct ``paper_id`` values of the catalog requests, exact text, as ``id``."""
     return read_table(spark, root, "catalog_requests").select(F.col("paper_id").alias("id")).distinct()
 
 
-def lookup_papers(spark: SparkSession, root: str) -> DataFrame:
+def lookup_papers(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Full stored INSPIRE rows for the requested ids (exact match)."""
-    papers = C.inspire_papers(inspire_stored(spark, root))
-    return papers.join(requested_ids(spark, root), "id", "left_semi")
+    return C.inspire_papers(_tables(spark, root, tables, "inspire").find("inspire", requested_ids(spark, root)))
 
 
 def arxiv_papers_named(papers: DataFrame, names: DataFrame) -> DataFrame:
@@ -41,7 +62,10 @@ def arxiv_key(arxiv_id: Column) -> Column:
 
 def links(inspire: DataFrame, arxiv: DataFrame) -> DataFrame:
     """Each INSPIRE paper with the stored arXiv paper it names, if any."""
-    left = inspire.select("id", "arxiv_id", arxiv_key(F.col("arxiv_id")).alias("k"))
+    # papers that name none get a key of their own, which no arXiv id equals, so
+    # that they do not all meet in one task
+    own = F.concat(F.lit("\0"), "id")
+    left = inspire.select("id", "arxiv_id", F.coalesce(arxiv_key(F.col("arxiv_id")), own).alias("k"))
     right = arxiv.select(
         F.col("id").alias("k"),
         F.col("id").alias("arxiv_paper_id"),
@@ -58,62 +82,47 @@ def link_inspire_arxiv(spark: SparkSession, root: str) -> DataFrame:
     return links(inspire_stored(spark, root), arxiv_stored(spark, root))
 
 
-def authors_of_papers(spark: SparkSession, root: str) -> DataFrame:
+def authors_of_papers(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Author rows of the requested papers from both sources."""
-    ids = requested_ids(spark, root).select(F.col("id").alias("paper_id"))
-    ins = C.inspire_authors(inspire_stored(spark, root)).select(
+    store, ids = _tables(spark, root, tables, "inspire", "arxiv"), requested_ids(spark, root)
+    ins = C.inspire_authors(store.find("inspire", ids)).select(
         F.lit("inspire").alias("source"),
         "paper_id",
         "first_name",
         "last_name",
         F.lit(None).cast("string").alias("affiliation"),
     )
-    arx = C.arxiv_authors(arxiv_stored(spark, root)).select(
+    arx = C.arxiv_authors(store.find("arxiv", ids)).select(
         F.lit("arxiv").alias("source"), "paper_id", "first_name", "last_name", "affiliation"
     )
-    both = ins.unionByName(arx).join(ids, "paper_id", "left_semi")
-    return both.select("source", "paper_id", "first_name", "last_name", "affiliation")
+    return ins.unionByName(arx)
 
 
 def papers_by_author(
-    spark: SparkSession, root: str, last: str = "Vantorek", first: str | None = "Ilsa M."
+    spark: SparkSession, root: str, last: str = "Vantorek", first: str | None = "Ilsa M.", tables: str | None = None
 ) -> DataFrame:
     """Stored papers of both sources with an author of that exact name."""
-
-    def match(authors: DataFrame) -> DataFrame:
-        cond = F.col("last_name") == F.lit(last)
-        if first is not None:
-            cond = cond & (F.col("first_name") == F.lit(first))
-        return authors.where(cond).select(F.col("paper_id").alias("id")).distinct()
-
-    out = []
-    for source, stored, authors in (
-        ("inspire", inspire_stored(spark, root, materialize=True), C.inspire_authors),
-        ("arxiv", arxiv_stored(spark, root, materialize=True), C.arxiv_authors),
-    ):
-        papers = stored.select(F.lit(source).alias("source"), "id", "title")
-        out.append(papers.join(match(authors(stored)), "id", "left_semi"))
-    return out[0].unionByName(out[1]).select("source", "id", "title")
+    rows = _tables(spark, root, tables, "names").find("names", [last])
+    if first is not None:
+        rows = rows.where(F.col("first_name") == F.lit(first))
+    return rows.select("source", "id", "title").dropDuplicates(["source", "id"])
 
 
-def references_of(spark: SparkSession, root: str) -> DataFrame:
+def references_of(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Outgoing edges of the requested papers with the cited paper's title and
     datestamp (NULL when the target is not stored)."""
-    inspire = inspire_stored(spark, root, materialize=True)
-    edges = C.inspire_references(inspire).join(requested_ids(spark, root), "id", "left_semi")
-    targets = inspire.select(
+    store = _tables(spark, root, tables, "inspire")
+    edges = C.inspire_references(store.find("inspire", requested_ids(spark, root)))
+    targets = store.find("inspire", edges.select("ref_id")).select(
         F.col("id").alias("ref_id"), F.col("title").alias("ref_title"), F.col("datestamp").alias("ref_datestamp")
     )
     return edges.join(targets, "ref_id", "left").select("id", "ref_id", "ref_title", "ref_datestamp")
 
 
-def cited_by(spark: SparkSession, root: str) -> DataFrame:
+def cited_by(spark: SparkSession, root: str, tables: str | None = None) -> DataFrame:
     """Incoming edges of the requested papers with the citing paper's metadata."""
-    inspire = inspire_stored(spark, root, materialize=True)
-    wanted = requested_ids(spark, root).select(F.col("id").alias("ref_id"))
-    edges = C.inspire_references(inspire).join(wanted, "ref_id", "left_semi")
-    citing = inspire.select("id", "title", "datestamp")
-    return edges.join(citing, "id").select("ref_id", "id", "title", "datestamp")
+    store = _tables(spark, root, tables, "citations")
+    return store.find("citations", requested_ids(spark, root)).select("ref_id", "id", "title", "datestamp")
 
 
 def in_day_range(datestamp: Column, start: str, until: str) -> Column:
