@@ -58,21 +58,30 @@ def upload_plan(routed: DataFrame, dest: str) -> DataFrame:
 def publish(archives: DataFrame, plan: DataFrame, opener=None) -> DataFrame:
     """Write the planned files of ``archives(path, content)``; one receipt each.
 
-    The decisions of each archive join its row, and the task that unpacks it
-    writes the files, so no member's bytes are shuffled or staged.  Files that a
-    later one supersedes are written in one job and the latest of each path in a
-    second job, so the latest is what stays.
+    The task that scans an archive looks up its decisions and writes the files, so
+    neither archives nor members are shuffled or staged.  Files that a later one
+    supersedes, if any, are written in a first job and the latest of each path in a
+    second one, so the latest is what stays.
     """
 
     def write(files: DataFrame) -> DataFrame:
-        # an archive's own members bound the size of each list
-        wanted = files.groupBy(F.col("chunk_url").alias("path")).agg(F.collect_list(F.struct("pos", "dest_path")).alias("files"))
-        rows = archives.select("path", "content").join(wanted, "path").withColumnRenamed("path", "chunk_url")
-        return materialize(AR.write_members(rows, opener))
+        return materialize(AR.write_members(archives, AR.Choices(files.select("chunk_url", "pos", "dest_path")), opener))
 
     plan = materialize(plan.select("chunk_url", "pos", "dest_path", "last"))
-    earlier = write(plan.where(~F.col("last")))
-    return earlier.unionByName(write(plan.where(F.col("last"))))
+    superseded = plan.where(~F.col("last"))
+    earlier = None if superseded.isEmpty() else write(superseded)
+    latest = write(plan.where(F.col("last")))
+    return earlier.unionByName(latest) if earlier else latest
+
+
+def bundle(archives: DataFrame, staged: DataFrame, months: DataFrame, dest: str, replace: bool = False) -> DataFrame:
+    """Pack the staged ``.pdf`` files of ``months`` into one bundle per month.
+
+    Only archives that hold such files are unpacked, and only these files are
+    shuffled to the task that writes their month."""
+    files = staged.where(F.col("member").endswith(".pdf")).join(months, "group_id", "left_semi")
+    chosen = AR.Choices(files.select("chunk_url", "pos", "group_id", basename(F.col("member")).alias("basename")))
+    return AR.write_bundles(AR.read_chosen(archives, chosen, "group_id", "basename"), dest, replace)
 
 
 def closed_groups(ledger: DataFrame, include_all: bool = False) -> DataFrame:

@@ -19,7 +19,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from .. import schemas
 from . import catalog as C
 
 BUCKETS = 64
@@ -29,6 +31,19 @@ LITERAL_KEYS = 1000
 KEYS = {"inspire": "id", "arxiv": "id", "citations": "ref_id", "names": "last_name", "words": "word"}
 
 
+def _text(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+SCHEMAS = {
+    "inspire": schemas.INSPIRE_STORED,
+    "arxiv": schemas.ARXIV_STORED,
+    "citations": _text("ref_id", "id", "title", "datestamp"),
+    "names": _text("last_name", "first_name", "source", "id", "title"),
+    "words": _text("word", "source", "id").add("length", T.IntegerType()).add("occurrences", T.LongType()),
+}
+
+
 def bucket(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
@@ -83,7 +98,8 @@ class LookupTables:
         buckets are joined with them.
         """
         key = KEYS[name]
-        table = self.spark.read.parquet(posixpath.join(self.path, name))
+        schema = T.StructType([*SCHEMAS[name], T.StructField("bucket", T.IntegerType())])
+        table = self.spark.read.schema(schema).parquet(posixpath.join(self.path, name))
         wanted = keys
         if isinstance(keys, DataFrame):
             wanted = keys.select(F.col(keys.columns[0]).alias(key)).where(F.col(key).isNotNull()).distinct()

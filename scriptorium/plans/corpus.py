@@ -134,7 +134,7 @@ def closed_months(spark: SparkSession, root: str, include_all: bool = False) ->
 
 def _months_to_bundle(spark, root, include_all=False):
     ledger = _table(spark, root, "chunk_ledger")
-    staged = CO.staged_files(_routed(spark, root), ledger)
+    staged = materialize(CO.staged_files(_routed(spark, root), ledger))
     closed = CO.closed_groups(ledger, include_all)
     return CO.months_to_bundle(closed, staged, CO.bundled_months(_table(spark, root, "mirror_listing"))), staged
 
@@ -152,13 +152,7 @@ def bundle_months(
     dest = dest or posixpath.join(work_dir(spark, "bundles"), "")
     AR.check_prefix(dest)
     months, staged = _months_to_bundle(spark, root, include_all)
-    files = (
-        staged.where(F.col("member").endswith(".pdf"))
-        .join(months, "group_id", "left_semi")
-        .select("chunk_url", "pos", "group_id", F.substring_index("member", "/", -1).alias("basename"))
-    )
-    with_bytes = files.join(_members(spark, root).select("chunk_url", "pos", "content"), ["chunk_url", "pos"])
-    return materialize(AR.write_bundles(with_bytes, dest))
+    return materialize(CO.bundle(_table(spark, root, "pdf_archives"), staged, months, dest))
 
 
 def bundle_all_months(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

@@ -15,10 +15,13 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 # Upper bound on member bytes per emitted Arrow batch.
 BATCH_BYTES = 64 << 20
 
@@ -96,6 +99,67 @@ def unreadable(unpacked: DataFrame) -> DataFrame:
     return unpacked.where(F.col("error").isNotNull()).select("chunk_url", "error")
 
 
+# --- chosen members --------------------------------------------------------
+
+#: Folders that a table of chosen members is dealt to, by the archive's url.
+CHOICE_BUCKETS = 64
+
+
+def _bucket(url: Column) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(CHOICE_BUCKETS)).cast("int")
+
+
+class Choices:
+    """Chosen members (chunk_url, pos and more) in a table that tasks read archive by
+    archive.
+
+    A join would shuffle the archives to the choices.  Here each archive stays in the
+    task that scans it, which looks up the few rows about it in shared storage.
+    """
+
+    def __init__(self, files: DataFrame):
+        self.path = work_dir(files.sparkSession, "choices")
+        ranged = files.withColumn("bucket", _bucket(F.col("chunk_url"))).repartitionByRange("bucket", "chunk_url", "pos")
+        ranged.sortWithinPartitions("bucket", "chunk_url", "pos").write.partitionBy("bucket").parquet(self.path)
+        #: one short row for each archive that has any
+        self.urls = files.sparkSession.read.schema("chunk_url string").parquet(self.path).select(
+            F.col("chunk_url").alias("path")
+        ).distinct()
+
+    def archives(self, archives: DataFrame) -> DataFrame:
+        """The archives with chosen members: chunk_url, content and bucket."""
+        held = archives.select("path", "content").join(F.broadcast(self.urls), "path", "left_semi")
+        return held.select(F.col("path").alias("chunk_url"), "content", _bucket(F.col("path")).alias("bucket"))
+
+
+def _chosen(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, dict[int, dict], Iterator]]:
+    """For each archive its url, its choices by position, and its members."""
+    fs, folder = _filesystem(path)
+    for batch in batches:
+        for k in range(batch.num_rows):
+            url, data, bucket = (batch.column(c)[k].as_py() for c in ("chunk_url", "content", "bucket"))
+            table = ds.dataset(f"{folder}/bucket={bucket}", filesystem=fs, format="parquet")
+            wanted = {r["pos"]: r for r in table.to_table(filter=ds.field("chunk_url") == url).to_pylist()}
+            with tarfile.open(fileobj=io.BytesIO(data), mode="r|*") as tf:
+                yield url, wanted, ((pos, tf.extractfile(m).read()) for pos, m in enumerate(tf, start=1) if pos in wanted)
+
+
+def read_chosen(archives: DataFrame, choices: Choices, *columns: str) -> DataFrame:
+    """The bytes of the chosen members: chunk_url, pos, ``columns`` of the choices (as
+    text) and content.  Other members never leave the task that reads the archive."""
+    path = choices.path
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for url, wanted, found in _chosen(path, batches):
+            for pos, body in found:
+                values = [url, pos, *(wanted[pos][c] for c in columns), body]
+                yield pa.RecordBatch.from_pydict({c: [v] for c, v in zip(("chunk_url", "pos", *columns, "content"), values)}, schema)
+
+    schema = pa.schema([("chunk_url", pa.string()), ("pos", pa.int32()), *((c, pa.string()) for c in columns), ("content", pa.binary())])
+    fields = "".join(f"{c} string, " for c in columns)
+    return choices.archives(archives).mapInArrow(read, f"chunk_url string, pos int, {fields}content binary")
+
+
 # --- writing -------------------------------------------------------------
 
 RECEIPT_DDL = "chunk_url string, pos int, dest_path string, bytes bigint, ok boolean, attempts int, error string"
@@ -154,32 +218,27 @@ def write_object(uri: str, data: bytes, attempts: int = MAX_ATTEMPTS, opener=Non
     return False, attempts, err
 
 
-def write_members(archives: DataFrame, opener=None) -> DataFrame:
-    """Unpack archives and write the wanted members, in one pass.
+def write_members(archives: DataFrame, choices: Choices, opener=None) -> DataFrame:
+    """Unpack archives and write each chosen member to its ``dest_path``, in one pass.
 
-    ``archives``: chunk_url, content and ``files``, an array of (pos, dest_path).
     One receipt per file; a member that is not there gets one with ``ok`` false.
     ``opener(uri)`` may replace the filesystem (it must return a writable
     context manager); a failed write is tried three times in all.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                url, data, files = (batch.column(c)[k].as_py() for c in ("chunk_url", "content", "files"))
-                wanted = {f["pos"]: f["dest_path"] for f in files}
-                out = []
-                with tarfile.open(fileobj=io.BytesIO(data), mode="r|*") as tf:
-                    for pos, member in enumerate(tf, start=1):
-                        dest = wanted.pop(pos, None)
-                        if dest is not None:
-                            body = tf.extractfile(member).read()
-                            out.append((url, pos, dest, len(body), *write_object(dest, body, opener=opener)))
-                out += [(url, pos, dest, 0, False, 0, "no such member") for pos, dest in wanted.items()]
-                columns = [pa.array(c, f.type) for c, f in zip(zip(*out), RECEIPT_SCHEMA)]
-                yield pa.RecordBatch.from_arrays(columns, schema=RECEIPT_SCHEMA)
-
-    return archives.select("chunk_url", "content", "files").mapInArrow(write, RECEIPT_DDL)
+        for url, wanted, found in _chosen(path, batches):
+            dests = {pos: r["dest_path"] for pos, r in wanted.items()}
+            out = []
+            for pos, body in found:
+                dest = dests.pop(pos)
+                out.append((url, pos, dest, len(body), *write_object(dest, body, opener=opener)))
+            out += [(url, pos, dest, 0, False, 0, "no such member") for pos, dest in dests.items()]
+            columns = [pa.array(c, f.type) for c, f in zip(zip(*out), RECEIPT_SCHEMA)]
+            yield pa.RecordBatch.from_arrays(columns, schema=RECEIPT_SCHEMA)
+
+    path = choices.path
+    return choices.archives(archives).mapInArrow(write, RECEIPT_DDL)
 
 
 BUNDLE_DDL = "group_id string, path string, n_files bigint"

@@ -77,7 +77,7 @@ def stream_month_bundles(
     spark: SparkSession,
     ledger_landing: str,
     routed: DataFrame,
-    members: DataFrame,
+    archives: DataFrame,
     mirror_listing: DataFrame,
     dest: str,
     state_root: str,
@@ -89,7 +89,7 @@ def stream_month_bundles(
     """After each batch of ledger lines, bundle every month that the whole
     ledger seen so far closes and that the mirror holds no bundle of.
 
-    ``routed``: route decisions of the staged files; ``members``: their bytes.
+    ``routed``: route decisions of the staged files; ``archives``: where they are.
     Receipts are appended to ``state_root/receipts`` with the number of staged
     files they cover.  A month with more of them than its last receipt, because
     it came up again in the ledger, gets a complete new bundle at the same path.
@@ -116,12 +116,7 @@ def stream_month_bundles(
         )
         if due.isEmpty():
             return
-        files = (
-            staged.join(due, "group_id", "left_semi")
-            .select("chunk_url", "pos", "group_id", F.substring_index("member", "/", -1).alias("basename"))
-            .join(members.select("chunk_url", "pos", "content"), ["chunk_url", "pos"])
-        )
-        bundles = AR.write_bundles(files, dest, replace=True).join(due, "group_id")
+        bundles = CO.bundle(archives, staged, due, dest, replace=True).join(due, "group_id")
         bundles.write.mode("append").parquet(receipts_path)
 
     w = lines.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)

@@ -134,6 +134,27 @@ def test_publish_latest_wins_and_retries(spark, tmp_path):
     assert out[dest2 + "1601.00001.pdf"][0] is True
 
 
+def test_archives_are_never_shuffled_to_their_decisions(spark, tmp_path, monkeypatch):
+    url = "s3://b/pdf/arXiv_pdf_1601_{:03}.tar"
+    archives = archives_df(spark, [(url.format(k), tar_bytes([(f"1601/{k}.{n}.pdf", f"{k} {n}".encode()) for n in range(5)])) for k in range(30)])
+    files = spark.range(30).selectExpr(  # every second member, and one that no archive holds
+        f"format_string('s3://b/pdf/arXiv_pdf_1601_%03d.tar', id) chunk_url", "explode(array(1, 3, 9)) pos",
+        f"concat('{tmp_path}/', id, '-', pos) dest_path", "'1601' month")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        chosen = AR.Choices(files)
+        for rows in (AR.write_members(archives, chosen), AR.read_chosen(archives, chosen, "month")):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        receipts = AR.write_members(archives, chosen).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {(r.pos, r.ok) for r in receipts} == {(1, True), (3, True), (9, False)} and len(receipts) == 90
+    assert open(tmp_path / "7-3").read() == "7 2"
+    got = {(r.chunk_url, r.pos, r.month, bytes(r.content)) for r in AR.read_chosen(archives, chosen, "month").collect()}
+    assert got == {(url.format(k), p, "1601", f"{k} {p - 1}".encode()) for k in range(30) for p in (1, 3)}
+
+
 def test_bundle_roundtrip(spark, tmp_path):
     files = spark.createDataFrame(
         [("1601", "a.pdf", "c1", 1, b"A1"), ("1601", "a.pdf", "c2", 1, b"A2"), ("1601", "b.pdf", "c1", 2, b"B"),
@@ -256,13 +277,13 @@ def test_a_month_that_comes_up_again_is_bundled_anew(spark, tmp_path):
     url = "s3://b/pdf/arXiv_pdf_{}.tar"
     chunks = [("1601_001", "1601/a.pdf"), ("1602_001", "1602/b.pdf"), ("1601_002", "1601/c.pdf"), ("1603_001", "1603/d.pdf")]
     routed = spark.createDataFrame([(url.format(c), 1, m, True) for c, m in chunks], "chunk_url string, pos int, member string, in_category boolean")
-    members = spark.createDataFrame([(url.format(c), 1, m.encode()) for c, m in chunks], "chunk_url string, pos int, content binary")
+    archives = archives_df(spark, [(url.format(c), tar_bytes([(m, m.encode())])) for c, m in chunks])
     mirror = spark.createDataFrame([], "line string")
     landing, state, dest = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "out") + "/"
     seen = []
     for lines in ([1, 2], [3], [4]):
         spark.createDataFrame([(n, url.format(chunks[n - 1][0])) for n in lines], SC.LEDGER_SCHEMA).write.mode("append").parquet(landing)
-        SC.stream_month_bundles(spark, landing, routed, members, mirror, dest, state, str(tmp_path / "checkpoint")).awaitTermination()
+        SC.stream_month_bundles(spark, landing, routed, archives, mirror, dest, state, str(tmp_path / "checkpoint")).awaitTermination()
         seen.append({r.group_id: r.n_files for r in SC.read_receipts(spark, state).collect()})
     assert seen == [{"1601": 1}, {"1601": 2, "1602": 1}, {"1601": 2, "1602": 1}]
     assert sorted(AR.read_bundle(f"{dest}1601.tbz")) == [("1601/a.pdf", b"1601/a.pdf"), ("1601/c.pdf", b"1601/c.pdf")]

@@ -43,6 +43,9 @@ def test_a_lookup_skips_buckets_and_row_groups(spark, tmp_path, monkeypatch):
     # an odd id lies between the smallest and the largest, so only the Bloom filters rule it out
     assert sum(rows_read(store.find("inspire", [str(k)])) for k in range(20001, 20021, 2)) < n / 8
     assert store.find("inspire", []).count() == 0
+    empty = LT.LookupTables(spark, str(tmp_path / "empty"))
+    empty.write("inspire", papers(spark, 0))
+    assert empty.find("inspire", ["1"]).count() == 0
 
 
 def test_keys_as_a_table_and_in_the_query_agree(spark, tmp_path, monkeypatch):
