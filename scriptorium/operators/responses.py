@@ -328,3 +328,43 @@ def latest_by_set(rows: DataFrame, sets: list[str]) -> DataFrame:
     return each.where(in_set(F.col("set_specs"), F.col("set_spec"))).select(
         "set_spec", "source", "identifier", "datestamp", "deleted", "paper_id"
     )
+
+
+def balanced_windows(rows: DataFrame, sources: DataFrame, windows: int) -> DataFrame:
+    """Cut the datestamps of each source into date windows of about equally many
+    records: ``source``, ``from_date``, ``until_date`` (both inclusive) and ``n_records``.
+
+    A record counts once, on the day of its latest delivery.  From the earliest
+    datestamp on, a window takes day after day and ends before the day that would lift
+    it over its share.  So each day is in one window, and only a single day can
+    exceed the share.
+    """
+    latest = rows.where((F.col("verb") == "ListRecords") & F.col("identifier").isNotNull()).groupBy(
+        "source", "identifier"
+    ).agg(F.max_by("datestamp", F.struct("fetched_at", "chain", "page_seq", "pos")).alias("datestamp"))
+    earliest = F.broadcast(sources.select("source", _day(F.col("earliest_datestamp")).alias("earliest")))
+    days = latest.select("source", _day(F.col("datestamp")).alias("day")).join(earliest, "source").where("day >= earliest")
+    # at most one row per calendar day is gathered for each source
+    counts = days.groupBy("source", "earliest", "day").agg(F.count(F.lit(1)).alias("n"))
+    each = counts.groupBy("source", "earliest").agg(
+        F.array_sort(F.collect_list(F.struct("day", "n"))).alias("days"), F.ceil(F.sum("n") / windows).alias("share")
+    )
+    window = "struct<from_date:date,until_date:date,n_records:bigint>"
+    start = F.struct(
+        F.col("earliest").alias("begin"), F.lit(0).cast("bigint").alias("held"), F.array().cast(f"array<{window}>").alias("done")
+    )
+
+    def closed(state: Column, until: Column) -> Column:
+        own = F.struct(state["begin"].alias("from_date"), until.alias("until_date"), state["held"].alias("n_records"))
+        return F.concat(state["done"], F.array(own))
+
+    def take(state: Column, day: Column) -> Column:
+        over = (state["held"] > 0) & (state["held"] + day["n"] > F.col("share"))
+        return F.struct(
+            F.when(over, day["day"]).otherwise(state["begin"]).alias("begin"),
+            F.when(over, day["n"]).otherwise(state["held"] + day["n"]).alias("held"),
+            F.when(over, closed(state, F.date_sub(day["day"], 1))).otherwise(state["done"]).alias("done"),
+        )
+
+    last = F.element_at("days", -1)["day"]
+    return each.select("source", F.inline(F.aggregate("days", start, take, lambda s: closed(s, last))))

@@ -1,12 +1,16 @@
 """Citation and co-authorship graph jobs over the stored INSPIRE papers."""
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import strip_text
 from ..operators import catalog as C
 from ..operators import graph as G
-from .common import inspire_stored
-from .lookups import requested_ids
+from ..session import materialize
+from .common import arxiv_stored, inspire_stored
+from .lookups import arxiv_key, requested_ids
 
 
 def _citation_graph(spark, root):
@@ -39,6 +43,28 @@ def citation_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unified_works(spark: SparkSession, root: str) -> DataFrame:
+    """The work that each stored paper of both sources belongs to.
+
+    Papers that share an arXiv id or a DOI, directly or through others, are one
+    work, named by its smallest record.  Ids and DOIs are nodes of the graph, so a
+    DOI on many papers adds one edge for each of them, not all pairs.
+    """
+    stored = [
+        inspire_stored(spark, root).select(F.lit("inspire").alias("source"), "id", arxiv_key(F.col("arxiv_id")).alias("arxiv"), "doi"),
+        arxiv_stored(spark, root).select(F.lit("arxiv").alias("source"), "id", F.col("id").alias("arxiv"), "doi"),
+    ]
+    papers = materialize(stored[0].unionByName(stored[1]).withColumn("node", F.concat("source", F.lit(":"), "id")))
+    # the tilde sorts these nodes behind all records
+    doi = F.translate(strip_text(F.col("doi")), string.ascii_uppercase, string.ascii_lowercase)
+    keys = F.array(*(F.concat(F.lit(mark), F.nullif(key, F.lit(""))) for mark, key in (("~arxiv:", F.col("arxiv")), ("~doi:", doi))))
+    links = papers.select(F.col("node").alias("src"), F.explode(F.array_compact(keys)).alias("dst"))
+    nodes = papers.select("node").unionByName(links.select(F.col("dst").alias("node")))
+    works = papers.join(G.connected_components(nodes, links), "node").select("source", "id", F.col("label").alias("work_id"))
+    sizes = works.groupBy("work_id").agg(F.count(F.lit(1)).alias("n_records"))
+    return works.join(sizes, "work_id").select("source", "id", "work_id", "n_records")
+
+
 def _name_key():
     return F.to_json(F.struct("last_name", "first_name"))
 

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import datestamp_day
+from ..operators import arxiv as AX
+from ..operators import history as H
 from ..operators import responses as R
 from ..session import work_dir
 from ..sources.tables import read_table
-from .common import arxiv_pages, arxiv_stored, inspire_pages, inspire_stored
+from .common import arxiv_pages, arxiv_stored, inspire_classified, inspire_pages, inspire_stored
 
 _EXPLODED = [
     "source", "chain", "page_seq", "fetched_at", "pos", "identifier", "datestamp", "deleted", "paper_id",
@@ -82,6 +84,23 @@ def chain_coverage_gaps(spark: SparkSession, root: str, today: str = "2025-12-31
     return R.uncovered_days(R.chain_ends(_status(spark, root)), read_table(spark, root, "harvest_sources"), today)
 
 
+def balanced_harvest_windows(spark: SparkSession, root: str, n_windows: int = 20) -> DataFrame:
+    """Date windows of about equally many records per source, for a full harvest in
+    parallel."""
+    return R.balanced_windows(_records(spark, root), read_table(spark, root, "harvest_sources"), n_windows)
+
+
+def catalog_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which content of each delivered paper was current from when to when."""
+    arxiv = AX.classify(AX.list_records(arxiv_pages(spark, root)))
+    return H.versions(H.inspire_deliveries(inspire_classified(spark, root)).unionByName(H.arxiv_deliveries(arxiv)))
+
+
+def announcement_listing(spark: SparkSession, root: str) -> DataFrame:
+    """New, cross-listed and replaced papers per day and arXiv category."""
+    return H.announcements(AX.classify(AX.list_records(arxiv_pages(spark, root))))
+
+
 def records_by_set(
     spark: SparkSession, root: str, sets: tuple[str, ...] = ("physics:hep-th", "physics:hep-ph", "INSPIRE:HEP")
 ) -> DataFrame:

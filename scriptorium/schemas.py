@@ -25,7 +25,7 @@ MARC = (
 )
 
 ARXIV = (
-    f"struct<id:{TEXT},created:{TEXT},title:{TEXT},categories:{TEXT},"
+    f"struct<id:{TEXT},created:{TEXT},updated:{TEXT},title:{TEXT},categories:{TEXT},"
     f"comments:{TEXT},doi:{TEXT},abstract:{TEXT},"
     f"authors:array<struct<author:array<struct<keyname:{TEXT},forenames:{TEXT},affiliation:{TEXT}>>>>>"
 )
