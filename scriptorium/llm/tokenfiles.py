@@ -119,7 +119,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, text: str
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(tokenizer)
+        tokens = encoder(tokenizer, special=True)
         first_new = max(tokens.tokenizer.get_vocab_size(), end + 1)
         part, seq, before = TaskContext.get().partitionId(), 0, 0
         names, sizes, held, count = [], [], [], 0

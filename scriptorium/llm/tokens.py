@@ -36,19 +36,22 @@ class TokenEncoder:
     letters that a full stop, comma or bar follows.  This holds for the common
     rules that split into letters, digits, symbols and white space.
 
-    The strings of special tokens inside a text are ordinary text.
+    The strings of special tokens inside a text are ordinary text, unless
+    ``special`` makes them those tokens, as the library does by default.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special
         self.keeps_space = bool(self._ids([" "])[0])
         upper, lower = self._ids(["ABC", "abc"])
         self.fold = upper == lower
         self.finder = WordFinder(not_white(), fold=self.fold)
+        added = self.tokenizer.get_added_tokens_decoder().values() if special else ()
+        self.marks = [x.content.lower().encode() for x in added]
         sample = ["word", " Été", "ÿa"] if self.keeps_space else ["word", "Été", "ÿa"]
         self.direct = True
         self.direct = [self._encode_word(x) for x in sample] == self._ids(sample)
@@ -126,9 +129,20 @@ class TokenEncoder:
             lengths = self.bounds[slots + 1] - self.bounds[slots]
             total = np.concatenate([[0], np.cumsum(lengths)])
             ids = self.ids[np.repeat(self.bounds[slots] - total[:-1], lengths) + np.arange(total[-1])]
-            yield row, total[np.searchsorted(starts, offsets)], ids
+            yield row, *self._with_special(offsets, data, total[np.searchsorted(starts, offsets)], ids)
 
+    def _with_special(self, offsets: np.ndarray, data: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Texts that may hold a special token are encoded again, each as a whole."""
+        body = data.tobytes().lower() if self.marks else b""
+        if not any(m in body for m in self.marks):
+            return bounds, ids
+        parts = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for r, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+            if any(body.find(m, a, b) >= 0 for m in self.marks):
+                parts[r] = np.array(self._ids([data[a:b].tobytes().decode()])[0], np.uint32)
+        return np.cumsum([0, *map(len, parts)]), np.concatenate(parts)
 
-def encoder(path: str) -> TokenEncoder:
+
+def encoder(path: str, special: bool = False) -> TokenEncoder:
     """The encoder for ``path`` that all tasks of a Python worker share."""
-    return shared(f"encoder {path}", lambda: TokenEncoder(path))
+    return shared(f"encoder {path} {special}", lambda: TokenEncoder(path, special))
