@@ -10,6 +10,7 @@ fewer islands, and the length patterns of each island's best sequences migrate
 with them.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +38,7 @@ def token_pieces(text: str, tokenizer: str, end: int, width: int) -> Column:
     @F.arrow_udf("array<struct<start: bigint, length: int, ids: binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         owners, starts, lengths, ids = [np.zeros(1, np.int64)], [], [], []
-        for _, bounds, own in encoder(tokenizer).blocks(texts):
+        for _, bounds, own in encoder(tokenizer, special=True).blocks(texts):
             own = np.insert(own, bounds[1:], end)
             sizes = np.diff(bounds) + 1
             number = -(-sizes // width)
@@ -100,44 +101,51 @@ class Packing:
         return len(self.groups), -sum((self.width - r) ** 2 for r in self.room)
 
 
+def crossed(base: Packing, donor: Packing, sizes: list[int], rng: np.random.Generator) -> Packing:
+    """A child with some of the donor's well-filled groups, and as large a share of
+    those of ``base`` that hold none of the same items.  All other items go where they
+    fit best.  How many groups live on is drawn anew for each child.
+
+    Groups are well filled as long as the room in them, fullest first, adds up to no
+    more than the fewest groups would leave."""
+    spare = -sum(sizes) % base.width
+    child, taken = Packing(base.width), set()
+    share = rng.random() ** 2
+    for parent in (donor, base):
+        order = np.argsort(parent.room, kind="stable")
+        full = order[: int(np.searchsorted(np.cumsum(np.array(parent.room)[order]), spare, "right"))]
+        for k in rng.permutation(full)[: math.ceil(len(full) * share)].tolist():
+            if taken.isdisjoint(parent.groups[k]):
+                child.add(list(parent.groups[k]), parent.room[k])
+                spare -= parent.room[k]
+                taken.update(parent.groups[k])
+    child.best_fit(sorted((i for i in range(len(sizes)) if i not in taken), key=lambda i: -sizes[i]), sizes)
+    return child
+
+
 def evolve(sizes: list[int], width: int, patterns: list[list[int]], rng: np.random.Generator) -> Packing:
-    """The best packing found; at once when one meets the lower bound."""
+    """The best packing that crossover finds; it ends early at the lower bound.
+
+    The first packings take items in random order, so that good groups are many and
+    various; one of them begins with sequences that did well elsewhere."""
     least = -(-sum(sizes) // width)
-    order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
     population = []
     for k in range(POPULATION):
-        packing, items = Packing(width), order
-        if k == 1 and patterns:  # sequences that did well elsewhere, made of own pieces
+        packing, items = Packing(width), rng.permutation(len(sizes)).tolist()
+        if k == 0 and patterns:  # the same lengths, made of own items
             stock: dict[int, list[int]] = {}
-            for i in order:
+            for i in items:
                 stock.setdefault(sizes[i], []).append(i)
             for pattern in patterns:
                 while all(len(stock.get(s, ())) >= pattern.count(s) for s in set(pattern)):
                     packing.add([stock[s].pop() for s in pattern], width - sum(pattern))
             left = {i for own in stock.values() for i in own}
-            items = [i for i in order if i in left]
-        elif k:
-            noise = rng.normal(1, 0.1, len(sizes))
-            items = sorted(order, key=lambda i: -sizes[i] * noise[i])
+            items = [i for i in items if i in left]
         packing.best_fit(items, sizes)
-        if len(packing.groups) <= least:
-            return packing
         population.append(packing)
-    for _ in range(CHILDREN):
+    for _ in range(CHILDREN if len(sizes) > 1 else 0):
         a, b = rng.choice(POPULATION, 2, replace=False)
-        base, donor = population[a], population[b]
-        full = np.argsort(donor.room, kind="stable")[: max(1, len(donor.room) // 2)]
-        child, taken = Packing(width), set()
-        for k in rng.permutation(full)[: max(1, len(full) // 2)].tolist():
-            child.add(list(donor.groups[k]), donor.room[k])
-            taken.update(donor.groups[k])
-        displaced = []
-        for group, room in zip(base.groups, base.room, strict=True):
-            if taken.isdisjoint(group):
-                child.add(list(group), room)
-            else:
-                displaced += [i for i in group if i not in taken]
-        child.best_fit(sorted(displaced, key=lambda i: -sizes[i]), sizes)
+        child = crossed(population[a], population[b], sizes, rng)
         worst = max(range(POPULATION), key=lambda k: population[k].cost())
         if child.cost() < population[worst].cost():
             population[worst] = child

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scriptorium.llm import (
-    chat, decontaminate, jaccard, language, neighbours, packing, quality, sharding, tokenfiles, tokens, toxicity,
+    chat, decontaminate, jaccard, language, neighbours, packing, quality, sharding, tokenfiles, toxicity,
 )
 
 ODD = [None, "", " ", "\n\t", "One", "one two", "É́ ﷺ ‮x\x1c!", "a  b   c\t\td ", "don't, ,'s x.|'re", "　a 　", "<|endoftext|>"]
@@ -131,12 +132,12 @@ def test_similar_groups_match_brute_force(spark, monkeypatch):
 def test_token_files_round_trip(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(tokenfiles, "BLOCK_IDS", 3000)
     rng = random.Random(4)
-    texts = [*ODD, *(prose(rng, rng.randint(1, 900)) for _ in range(60)), "la " * 9000]
+    texts = [*ODD, *(prose(rng, rng.randint(1, 900)) for _ in range(60)), "la " * 9000, "a<|endoftext|> b<|ENDOFTEXT|>", " <|endoftext|>" * 3]
     path = str(tmp_path / "ids")
     tokenfiles.write_tokens(table(spark, texts), path, tokenizer(name), 2)
     rows = sorted(tokenfiles.read_tokens(spark, path).collect())
-    known = tokens.TokenEncoder(tokenizer(name))
-    want = [x + [2] for x in known._ids([t or "" for t in texts])]
+    plain = Tokenizer.from_file(tokenizer(name))
+    want = [plain.encode(t or "", add_special_tokens=False).ids + [2] for t in texts]
     assert [np.frombuffer(r.ids, np.uint32).tolist() for r in rows] == want
     assert [r.start for r in rows] == [sum(map(len, want[:k])) for k in range(len(want))]
     part = spark.read.parquet(path).where("part = 0").agg(F.sum("n_ids")).first()[0]
@@ -162,9 +163,26 @@ def test_packing_is_gapless_and_near_the_lower_bound(spark):
             assert at <= 2048
         assert len(bins) <= -(-sum(lengths) // 2048) * 1.01 + 1
     assert packing.pack(pieces.where("false"), 2048).count() == 0
-    cut = table(spark, [*ODD, "la " * 5000]).select(packing.token_pieces("text", tokenizer(), 0, 64).alias("p")).collect()
-    sizes = [[x.length for x in r.p] for r in cut]
-    assert sizes[0] == [1] and all(n == 64 for n in sizes[-1][1:]) and all(x.length * 4 == len(x.ids) for x in cut[-1].p)
+    texts = [*ODD, "la " * 5000, "special <|endoftext|> token"]
+    plain = Tokenizer.from_file(tokenizer())
+    for r in table(spark, texts).select("doc_id", packing.token_pieces("text", tokenizer(), 0, 64).alias("p")).collect():
+        want = plain.encode(texts[r.doc_id] or "", add_special_tokens=False).ids + [0]
+        assert [i for x in r.p for i in np.frombuffer(x.ids, np.uint32)] == want
+        assert [x.length for x in r.p][1:] == [64] * (-(-len(want) // 64) - 1)
+        assert [x.start for x in r.p] == [sum(x.length for x in r.p[:k]) for k in range(len(r.p))]
+
+
+def test_crossover_packs_no_looser_than_best_fit_of_sorted_items(monkeypatch):
+    rng, calls = random.Random(15), []
+    cross = packing.crossed
+    monkeypatch.setattr(packing, "crossed", lambda *args: calls.append(1) or cross(*args))
+    sizes = [min(int(rng.lognormvariate(6, 1)) + 1, 2048) for _ in range(4000)]
+    found = packing.evolve(sizes, 2048, [], np.random.default_rng(0))
+    plain = packing.Packing(2048)
+    plain.best_fit(sorted(range(len(sizes)), key=lambda i: -sizes[i]), sizes)
+    assert calls and len(found.groups) <= len(plain.groups)
+    assert sorted(i for g in found.groups for i in g) == list(range(len(sizes)))
+    assert [2048 - sum(sizes[i] for i in g) for g in found.groups] == found.room and min(found.room) >= 0
 
 
 def test_shards_hold_the_mixture(spark):
