@@ -37,17 +37,23 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark.  Items of a few words are no
+    passages: they occur in many clean documents."""
     found = decontaminate.find_overlaps(docs, read_table(spark, root, "benchmark"), into="overlap_")
-    return found.where(F.size("overlap_.runs") == 0).select(*docs.columns)
+    passage = F.exists("overlap_.runs", lambda run: run["last"] - run["first"] >= decontaminate.WINDOW)
+    return found.where(~passage).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Where each piece of each document stands in sequences of 2048 tokens.
-    The tokenizer's folder is taken from TOKENIZER_DIR."""
+    """The token ids of each piece of each document (little-endian uint32), and where
+    it stands in sequences of 2048 tokens.  The tokenizer's folder is taken from
+    TOKENIZER_DIR."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = docs.select("doc_id", F.posexplode(packing.token_pieces("text", file, 0, SEQUENCE)).alias("piece", "own"))
-    return packing.pack(materialize(pieces.select("doc_id", "piece", "own.start", "own.length")), SEQUENCE)
+    pieces = materialize(pieces.select("doc_id", "piece", "own.*", F.monotonically_increasing_id().alias("at")))
+    # lengths are packed; the ids meet their places afterwards
+    places = packing.pack(pieces.select("at", "length"), SEQUENCE).select("at", "sequence_id", "offset")
+    return pieces.join(places, "at").drop("at")
 
 
 STAGES = [
