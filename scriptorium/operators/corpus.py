@@ -164,6 +164,21 @@ def classify_by_stamp(texts: DataFrame, category: str = DEFAULT_CATEGORY) -> Dat
     )
 
 
+_ARXIV_ID = r"[0-9]{4}\.[0-9]{4,5}|[A-Za-z][A-Za-z.-]*/[0-9]{7}"
+
+
+def text_citations(texts: DataFrame) -> DataFrame:
+    """Distinct pairs (arxiv_id, cited_arxiv_id) of papers and the arXiv ids that their
+    extracted texts name.  Files not named by an id are skipped, and so is a paper's
+    own id."""
+    name = F.regexp_extract("path", r"([^/]*)\.pdf$", 1)
+    # old ids lose their slash in file names
+    own = F.regexp_replace(F.regexp_replace(name, "v[0-9]+$", ""), "^([A-Za-z].*)([0-9]{7})$", "$1/$2")
+    named = F.regexp_extract_all("text", F.lit(f"(?<![{_WORD}])arXiv:({_ARXIV_ID})(?![0-9])"), F.lit(1))
+    pairs = texts.select(own.alias("arxiv_id"), F.explode(F.array_distinct(named)).alias("cited_arxiv_id"))
+    return pairs.where(F.col("arxiv_id").rlike(f"^(?:{_ARXIV_ID})$") & (F.col("arxiv_id") != F.col("cited_arxiv_id"))).distinct()
+
+
 def coverage(papers: DataFrame, routed: DataFrame, manifest: DataFrame, texts: DataFrame) -> DataFrame:
     """Per stored arXiv paper: a PDF in the source chunks, in the mirror, and
     staged extracted text (versioned names do not count)."""

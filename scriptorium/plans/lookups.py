@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import datestamp_day, normalize_title
 from ..operators import catalog as C
-from ..operators.corpus import mirror_manifest
+from ..operators.corpus import mirror_manifest, text_citations
+from ..operators.joins import skewed_join
 from ..operators.lookup_tables import LookupTables
-from ..session import work_dir
+from ..session import materialize, work_dir
 from ..sources.tables import read_table
 from .common import arxiv_stored, inspire_stored
 
@@ -125,6 +126,24 @@ def cited_by(spark: SparkSession, root: str, tables: str | None = None) -> DataF
     return store.find("citations", requested_ids(spark, root)).select("ref_id", "id", "title", "datestamp")
 
 
+def fulltext_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Citations found in extracted texts, whether the cited paper is stored, and
+    whether the reference lists of the linked INSPIRE papers have them."""
+    found = materialize(text_citations(read_table(spark, root, "pdf_texts")))
+    inspire, arxiv = inspire_stored(spark, root, materialize=True), arxiv_stored(spark, root, materialize=True)
+    linked = links(inspire, arxiv).where(F.col("arxiv_paper_id").isNotNull())
+    citing = linked.join(found.select(F.col("arxiv_id").alias("arxiv_paper_id")).distinct(), "arxiv_paper_id", "left_semi")
+    edges = C.inspire_references(inspire).join(citing.select("id", F.col("arxiv_paper_id").alias("arxiv_id")), "id")
+    targets = linked.select(F.col("id").alias("ref_id"), F.col("arxiv_paper_id").alias("cited_arxiv_id"))
+    known = skewed_join(materialize(edges.select("arxiv_id", "ref_id").distinct()), targets, "ref_id", "inner")
+    known = known.select("arxiv_id", "cited_arxiv_id").distinct().withColumn("known", F.lit(True))
+    stored = arxiv.select(F.col("id").alias("cited_arxiv_id"), F.lit(True).alias("stored"))
+    return found.join(stored, "cited_arxiv_id", "left").join(known, ["arxiv_id", "cited_arxiv_id"], "left").select(
+        "arxiv_id", "cited_arxiv_id", F.coalesce("stored", F.lit(False)).alias("cited_stored"),
+        F.coalesce("known", F.lit(False)).alias("in_references"),
+    )
+
+
 def in_day_range(datestamp: Column, start: str, until: str) -> Column:
     """The datestamp's day (before its first ``T``) lies in [start, until] as text."""
     day = datestamp_day(datestamp)

@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 
 import brute
-from scriptorium.plans import graph, harvest
+from scriptorium.plans import graph, harvest, lookups
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.01"])
@@ -116,3 +116,19 @@ def test_unified_works(spark, root):
     sizes = Counter(work.values())
     assert Counter(map(tuple, graph.unified_works(spark, root).collect())) == Counter((*r, w, sizes[w]) for r, w in work.items())
     assert max(sizes.values()) > 1
+
+
+def test_fulltext_citations(spark, root):
+    papers, _, refs, _ = brute.inspire_catalog(root)
+    stored = {p[0] for p in brute.arxiv_catalog(root)[0]}
+    linked = {p[0]: re.sub("^arXiv:", "", p[1] or "") for p in papers}
+    known = {(linked.get(a), linked.get(b)) for a, b in refs if linked.get(a) in stored and linked.get(b) in stored}
+    form = r"(?:[0-9]{4}\.[0-9]{4,5}|[A-Za-z][A-Za-z.-]*/[0-9]{7})"
+    want = set()
+    for r in brute.rows(root, "pdf_texts"):
+        own = re.sub(r"v[0-9]+$", "", r["path"].rsplit("/", 1)[-1].removesuffix(".pdf"))
+        own = f"{own[:-7]}/{own[-7:]}" if own[:1].isalpha() else own
+        if re.fullmatch(form, own):
+            want |= {(own, x) for x in re.findall(rf"(?<![A-Za-z0-9_])arXiv:({form})(?![0-9])", r["text"] or "") if x != own}
+    got = Counter(map(tuple, lookups.fulltext_citations(spark, root).collect()))
+    assert want and got == Counter((a, b, b in stored, (a, b) in known) for a, b in want)
