@@ -58,8 +58,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
             break
     else:
         raise RuntimeError(f"components are still changing after {max_iter} iterations")
-    und.unpersist()
-    return materialize(labels)
+    out = materialize(labels)
+    for cached in (und, labels):
+        cached.unpersist()
+    return out
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-11,
@@ -82,7 +84,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     out_deg = nodes.join(deg.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.coalesce("k", F.lit(0)).alias("k")
     )
-    ranks = _keep(out_deg.select("node", "k", F.lit(1.0 / n).alias("rank")), "node", parts)
+    ranks = held = _keep(out_deg.select("node", "k", F.lit(1.0 / n).alias("rank")), "node", parts)
     dangling = ranks.where(F.col("k") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
         base = (1.0 - damping) / n + damping * dangling / n
@@ -93,7 +95,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             "node", "k", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("old"),
         )
-        new = _keep(new, "node", parts, previous=ranks)
+        new = held = _keep(new, "node", parts, previous=held)
         s = new.agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("k") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
@@ -104,8 +106,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             break
     else:
         raise RuntimeError(f"ranks are still changing by {s.delta} after {max_iter} iterations")
-    weighted.unpersist()
-    return materialize(ranks.select("node", "rank"))
+    out = materialize(ranks.select("node", "rank"))
+    for cached in (weighted, held):
+        cached.unpersist()
+    return out
 
 
 def reverse_reach(targets: DataFrame, edges: DataFrame, max_hops: int) -> DataFrame:
