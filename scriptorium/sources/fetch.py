@@ -36,6 +36,9 @@ class Response:
     status: int
     body: str | None
     headers: dict = field(default_factory=dict)
+    #: Address and time of the answer, where they differ from those of the request.
+    url: str | None = None
+    at: datetime | None = None
 
 
 Transport = Callable[[str], Response]
@@ -92,7 +95,8 @@ def record_url(base: str, prefix: str, identifier: str) -> str:
     return f"{base}?verb=GetRecord&metadataPrefix={prefix}&identifier={identifier}"
 
 
-def _retry_after(headers: dict) -> tuple[str | None, float]:
+def retry_after(headers: dict) -> tuple[str | None, float]:
+    """The ``Retry-After`` header as sent, and the seconds to wait."""
     raw = None
     for k, v in headers.items():
         if k.lower() == "retry-after":
@@ -121,7 +125,7 @@ def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
         except TransportError:
             yield (chain, seq, now, url, NO_ANSWER, None, None)
             return
-        raw, wait = _retry_after(r.headers) if r.status == 503 else (None, 0)
+        raw, wait = retry_after(r.headers) if r.status == 503 else (None, 0)
         yield (chain, seq, now, url, r.status, raw, r.body)
         if r.status == 503:
             retries += 1
