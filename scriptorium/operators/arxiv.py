@@ -19,9 +19,14 @@ def list_records(pages: DataFrame) -> DataFrame:
     """Records of the 200 ListRecords responses: chain, page_seq, fetched_at,
     pos, status, identifier, datestamp, meta (the ``arXiv`` element)."""
     parsed = landed.parsed_pages(landed.ok_list_pages(pages), schemas.ARXIV_PAGE)
-    recs = landed.list_records(parsed)
-    return recs.select(
+    return record_columns(landed.list_records(parsed))
+
+
+def record_columns(records: DataFrame, *keep: str) -> DataFrame:
+    """The header and payload columns of parsed ``record`` elements."""
+    return records.select(
         *landed.PAGE_KEY,
+        *keep,
         "pos",
         F.col("record.header._status").alias("status"),
         F.col("record.header.identifier").alias("identifier"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import marc as M
 from ..functions.text import split_name
+from ..session import materialize
 from ..sources import landed
 
 WITHDRAWN_TITLE = "withdrawn or canceled"
@@ -37,9 +38,14 @@ def list_records(pages: DataFrame) -> DataFrame:
     marc.  Copies of a landed page yield identical rows.
     """
     parsed = landed.parsed_pages(landed.ok_list_pages(pages), schemas.INSPIRE_PAGE)
-    recs = landed.list_records(parsed)
-    return recs.select(
+    return record_columns(landed.list_records(parsed))
+
+
+def record_columns(records: DataFrame, *keep: str) -> DataFrame:
+    """The header and payload columns of parsed ``record`` elements."""
+    return records.select(
         *landed.PAGE_KEY,
+        *keep,
         "pos",
         F.col("record.header._status").alias("status"),
         F.col("record.header.identifier").alias("identifier"),
@@ -176,11 +182,11 @@ def dispositions(classified: DataFrame, stored_ids: DataFrame | None = None) ->
     One row per distinct record position; the first rule that applies wins:
     deleted, malformed, already_stored (an earlier arrival of the id was
     accepted, or the id is in ``stored_ids``), off_subject, withdrawn,
-    no_author, added.
+    no_author, added.  The checks of each record are staged, because they are
+    used twice.
     """
-    narrow = classified.select(
-        *landed.PAGE_KEY, "pos", "id", "rejection", _ORD
-    ).dropDuplicates([*landed.PAGE_KEY, "pos"])
+    checks = classified.select(*landed.PAGE_KEY, "pos", "id", "rejection", _ORD)
+    narrow = materialize(checks.dropDuplicates([*landed.PAGE_KEY, "pos"]))
     firsts = (
         accepted(narrow).groupBy("id").agg(F.min(_ORD).alias("first_ord"))
     )

@@ -51,6 +51,19 @@ def page_status(pages: DataFrame, source: str, with_url: bool = False) -> DataFr
     return out.dropDuplicates(RESPONSE_KEY)
 
 
+def unusable(blank: Column, lists: bool) -> Column:
+    """Why a response with columns http_status and ``page`` (its parsed body) has no
+    usable payload; NULL when it has one.  ``lists``: a record list is expected."""
+    code = _error_code(F.col("page"))
+    reason = (
+        F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+        .when(blank, "empty")
+        .when(F.col("page._corrupt_record").isNotNull(), "unparsable")
+        .when(code.isNotNull(), F.concat(F.lit("oai_"), code))
+    )
+    return reason.when(F.col("page.ListRecords").isNull(), "other") if lists else reason
+
+
 def invalid_responses(pages: DataFrame, source: str, verb: str | None = None) -> DataFrame:
     """Responses without a usable payload, with the first reason that applies:
     ``http_<status>``, ``empty``, ``unparsable`` or ``oai_<code>``.
@@ -72,16 +85,7 @@ def invalid_responses(pages: DataFrame, source: str, verb: str | None = None) ->
             F.array(F.when(F.col("http_status") == 200, landed.parse(F.col("xml"), schema)))
         ).alias("page"),
     )
-    xml = F.col("xml")
-    code = _error_code(F.col("page"))
-    reason = (
-        F.when(F.col("http_status") != 200, F.concat(F.lit("http_"), F.col("http_status").cast("string")))
-        .when(xml.isNull() | (xml == ""), "empty")
-        .when(F.col("page._corrupt_record").isNotNull(), "unparsable")
-        .when(code.isNotNull(), F.concat(F.lit("oai_"), code))
-    )
-    if lists:
-        reason = reason.when(F.col("page.ListRecords").isNull(), "other")
+    reason = unusable(F.col("xml").isNull() | (F.col("xml") == ""), lists)
     out = parsed.select(
         F.lit(source).alias("source"),
         *landed.PAGE_KEY,

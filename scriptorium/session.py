@@ -3,6 +3,7 @@
 import posixpath
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,17 @@ def materialize(df):
     path = work_dir(spark, "stage")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def staged(df):
+    """``df`` as :func:`materialize` returns it, for one ``with`` block; the folder
+    written for it is removed afterwards.  Finish every action on it inside."""
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
