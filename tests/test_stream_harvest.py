@@ -93,3 +93,40 @@ def test_repeated_tokens_end_a_harvest_and_stalled_requests_can_be_retried(spark
 ])
 def test_page_token(body, expected):
     assert SH.page_token(body) == expected
+
+
+def test_a_turn_lands_many_pages_and_asks_in_vain_only_once(spark, tmp_path):
+    state = str(tmp_path / "state")
+    make, _ = made_up_service(tmp_path, {"long": 12, "cut": 12})
+
+    refused = tmp_path / "refused"
+
+    def refuses_page_4():
+        get = make()
+
+        def answer(url):
+            if not (url.startswith("cut") and url.endswith("%7C4")):
+                return get(url)
+            with open(refused, "a") as f:
+                f.write("x")
+            return FE.Response(500, None)
+
+        return answer
+
+    SH.add_windows(spark.createDataFrame([("s", n, 0, n, n) for n in ("long", "cut")], WINDOWS), state)
+    run(spark, state, refuses_page_4, tries=3)
+    assert seen(spark, state) == [("cut", k) for k in (1, 2, 3)] + [("long", k) for k in range(1, 13)]
+    assert refused.read_text() == "xxx"
+    assert len(list((tmp_path / "state/pages").glob("batch=*/source=s"))) == 1
+    SH.retry_stalled(spark, state)
+    run(spark, state, make)
+    assert seen(spark, state) == [(n, k) for n in ("cut", "long") for k in range(1, 13)]
+
+
+def test_a_turn_without_time_moves_every_window_one_page_on(spark, tmp_path):
+    state = str(tmp_path / "state")
+    make, _ = made_up_service(tmp_path, {"a": 3, "b": 2})
+    SH.add_windows(spark.createDataFrame([("s", n, 0, n, n) for n in "ab"], WINDOWS), state)
+    run(spark, state, make, turn=0)
+    assert seen(spark, state) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2)]
+    assert len(list((tmp_path / "state/pages").glob("batch=*/source=s"))) == 3
