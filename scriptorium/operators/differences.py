@@ -61,3 +61,12 @@ def require_equal(state: DataFrame, expected: DataFrame) -> None:
     rows = compare(state, expected).select("id", "change").take(5)
     if rows:
         raise ValueError(f"the states differ, for instance in {[(r.id, r.change) for r in rows]}")
+
+
+def same_rows(table: DataFrame, other: DataFrame) -> tuple[int, bool]:
+    """The number of rows of ``table``, and whether ``other`` holds the same rows, each
+    as often.  Both are read once."""
+    both = table.withColumn("n_", F.lit(1)).unionByName(other.withColumn("n_", F.lit(-1)))
+    rows = both.groupBy(*table.columns).agg(F.count_if(F.col("n_") > 0).alias("own"), F.sum("n_").alias("surplus"))
+    total = rows.agg(F.coalesce(F.sum("own"), F.lit(0)).alias("n"), F.count_if(F.col("surplus") != 0).alias("differ")).first()
+    return total.n, total.differ == 0

@@ -102,7 +102,5 @@ def catalog_snapshot_roundtrip(spark: SparkSession, root: str, uri: str | None =
     back = import_snapshot(spark, uri)
     rows = []
     for name, original in tables.items():
-        n = original.count()
-        same = back[name].count() == n and original.exceptAll(back[name]).isEmpty() and back[name].exceptAll(original).isEmpty()
-        rows.append((name, n, bool(same)))
+        rows.append((name, *D.same_rows(original, back[name])))
     return spark.createDataFrame(rows, _ROUNDTRIP)
