@@ -12,8 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once, and bytes hashed at once within them.
-BLOCK_BYTES = 4 << 20
+#: Text bytes handled at once, and bytes hashed at once within them.  The arrays made
+#: for a block take about 40 times its size, in every Python worker of an executor.
+BLOCK_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 
 _WHITE = frozenset(b" \t\n\v\f\r")
