@@ -18,6 +18,8 @@ PAGE_KEY = ["chain", "page_seq", "fetched_at"]
 _ROOT = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--(?s:.*?)-->\s*)*<((?:[A-Za-z_][\w.-]*:)?([A-Za-z_][\w.-]*))"
 # Where markup-like text may stand that is none.
 _ASIDE = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>"
+# Bytes at either end of a body that hold its first and last tag, as a rule.
+_EDGE = 512
 
 
 def root_element(xml: Column) -> Column:
@@ -25,10 +27,31 @@ def root_element(xml: Column) -> Column:
     return F.regexp_extract(xml, _ROOT, 2)
 
 
+def _ends_plainly(xml: Column) -> Column:
+    """The body ends with the end tag of its document element, and no other end tag
+    starts like it.
+
+    Works on bytes: only the search for another end tag passes over the whole body,
+    and nothing counts its characters.
+    """
+    raw = xml.cast("binary")
+    tail = F.substring(raw, -_EDGE, _EDGE).cast("string")
+    root = F.regexp_extract(F.substring(raw, 1, _EDGE).cast("string"), _ROOT, 1)
+    last, end = (F.regexp_extract(tail, r"(</[^\s<>/]+)\s*>\s*\z", group) for group in (0, 1))
+    before = F.substring(raw, F.lit(1), F.octet_length(xml) - F.octet_length(last))
+    return (end == F.concat(F.lit("</"), root)) & ~F.contains(before, end.cast("binary"))
+
+
 def ends_with_root(xml: Column) -> Column:
     """Only white space, comments and processing instructions follow the document
     element.  ``from_xml`` stops reading at its end tag, so it accepts anything
     behind it.  The element must not hold another one of its own name."""
+    # nearly every response ends plainly, and the full check takes as long as parsing
+    return _ends_plainly(xml) | _nothing_follows_root(xml)
+
+
+def _nothing_follows_root(xml: Column) -> Column:
+    """:func:`ends_with_root` for any body, by searching all of it."""
     body = F.when(xml.contains("<!"), F.regexp_replace(xml, _ASIDE, "")).otherwise(xml)
     end = F.concat(F.lit("</"), F.regexp_extract(xml, _ROOT, 1))
     before = F.call_function("substring_index", body, end, F.lit(1))
