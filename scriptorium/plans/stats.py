@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from ..operators import catalog as C
 from ..operators.joins import skewed_join
-from ..operators.pairs import pairs_within
+from ..operators.pairs import pairs_in_arrays, pairs_within
 from .common import arxiv_stored, inspire_stored
 
 
@@ -135,27 +135,26 @@ def related_papers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return top.join(titles, "related_id").select("id", "rank", "related_id", "related_title", "n_together")
 
 
-def coauthor_pairs_of(authors: DataFrame) -> DataFrame:
+def coauthor_pairs_of(papers: DataFrame) -> DataFrame:
     """Unordered pairs of distinct names sharing a paper, weighted by papers.
 
-    Pairs are formed per paper with a bucketed self join, so a collaboration
-    paper with thousands of authors is paired by many tasks, not one.
+    ``papers`` are stored papers, which hold their authors.  Pairs are formed from
+    that array, and those of a collaboration paper with thousands of authors by
+    many tasks, not one.
     """
-    names = authors.select(
-        "paper_id", F.col("last_name").alias("last"), F.col("first_name").alias("first")
-    )
-    pairs = pairs_within(names, "paper_id", ["last", "first"])
+    names = F.transform("authors", lambda a: F.struct(a["last_name"].alias("last"), a["first_name"].alias("first")))
+    pairs = pairs_in_arrays(papers.select(names.alias("names")), "names")
     return pairs.groupBy(
-        F.col("a_last").alias("a_last"),
-        F.col("a_first").alias("a_first"),
-        F.col("b_last").alias("b_last"),
-        F.col("b_first").alias("b_first"),
+        F.col("a.last").alias("a_last"),
+        F.col("a.first").alias("a_first"),
+        F.col("b.last").alias("b_last"),
+        F.col("b.first").alias("b_first"),
     ).agg(F.count(F.lit(1)).alias("weight"))
 
 
 def coauthor_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Co-authorship edges between exact names with shared-paper counts."""
-    return coauthor_pairs_of(C.inspire_authors(inspire_stored(spark, root)))
+    return coauthor_pairs_of(inspire_stored(spark, root))
 
 
 def papers_per_month(spark: SparkSession, root: str) -> DataFrame:
