@@ -31,35 +31,40 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
     ``nodes(node)``, ``edges(src, dst)``; labels compare as binary text.
     Min-label propagation with pointer jumping: a node takes the smallest
     label among itself and its neighbours, then the label of that label.
+
+    Only the numbers of the nodes are iterated.  The nodes themselves, which may be
+    long texts, are joined once before and once after the iterations.
     """
     parts = max(1, int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # written before use, so that a node keeps its number
+    numbered = materialize(nodes.select("node").distinct().withColumn("i", F.monotonically_increasing_id()))
+    src, dst = (numbered.select(F.col("node").alias(end), F.col("i").alias(f"{end}_i")) for end in ("src", "dst"))
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).join(src, "src").join(dst, "dst")
+    both = F.array(F.struct("src_i", "dst_i"), F.struct(F.col("dst_i").alias("src_i"), F.col("src_i").alias("dst_i")))
     # edges stay partitioned by source and labels by node: the join below
     # then moves only the labels' side, never the edge list
-    und = _keep(und.where(F.col("src") != F.col("dst")).distinct(), "src", parts)
-    labels = _keep(nodes.select("node", F.col("node").alias("label")).distinct(), "node", parts)
+    und = _keep(links.select(F.inline(both).alias("src", "dst")).distinct(), "src", parts)
+    labels = held = _keep(numbered.select("i", F.col("i").alias("label")), "i", parts)
     for _ in range(max_iter):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        merged = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
+        offers = und.join(labels.withColumnRenamed("i", "src"), "src").groupBy(F.col("dst").alias("i")).agg(
+            F.min("label").alias("offer")
+        )
+        merged = labels.join(offers, "i", "left").select(
+            "i", F.col("label").alias("old"), F.least("label", "offer").alias("label")
+        )
+        jumped = merged.join(merged.select(F.col("i").alias("label"), F.col("label").alias("up")), "label").select(
+            "i", "old", F.least("label", "up").alias("label")
         )
-        jumped = merged.alias("m").join(
-            merged.select(F.col("node").alias("label"), F.col("label").alias("up")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("up", "label")).alias("label"))
-        jumped = _keep(jumped, "node", parts)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+        held = _keep(jumped, "i", parts, previous=held)
+        labels = held.drop("old")
+        if held.where(F.col("label") != F.col("old")).isEmpty():
             break
     else:
         raise RuntimeError(f"components are still changing after {max_iter} iterations")
-    out = materialize(labels)
-    for cached in (und, labels):
+    found = numbered.join(labels, "i")
+    smallest = found.groupBy("label").agg(F.min("node").alias("smallest"))
+    out = materialize(found.join(smallest, "label").select("node", F.col("smallest").alias("label")))
+    for cached in (und, held):
         cached.unpersist()
     return out
 
