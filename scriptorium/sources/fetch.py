@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +26,17 @@ LANDED_DDL = (
     "http_status int, retry_after string, xml string"
 )
 
-_COLUMNS = [c.split()[0] for c in LANDED_DDL.split(", ")]
+_LANDED = pa.schema(
+    [
+        ("chain", pa.string()),
+        ("page_seq", pa.int64()),
+        ("fetched_at", pa.timestamp("us", tz="UTC")),
+        ("request_url", pa.string()),
+        ("http_status", pa.int32()),
+        ("retry_after", pa.string()),
+        ("xml", pa.string()),
+    ]
+)
 
 _TOKEN = re.compile(r"<(?:\w+:)?resumptionToken\b[^>]*?(?:/>|>([^<]*)</(?:\w+:)?resumptionToken>)")
 
@@ -143,6 +153,11 @@ def follow(chain: str, url: str, base: str, get: Transport, sleep=time.sleep,
         url = token_url(base, token)
 
 
+def _batch(page: tuple) -> pa.RecordBatch:
+    """One landed row; its naive time is UTC."""
+    return pa.record_batch([pa.array([v], f.type) for v, f in zip(page, _LANDED)], schema=_LANDED)
+
+
 def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport], sleep=time.sleep,
                 parallelism: int | None = None, max_retries: int | None = None) -> DataFrame:
     """Land the pages of each window row.
@@ -157,21 +172,20 @@ def fetch_pages(windows: DataFrame, transport_factory: Callable[[], Transport],
     if parallelism:
         w = w.repartition(parallelism)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = transport_factory()
-        for f in frames:
-            for r in f.itertuples(index=False):
+        for batch in batches:
+            for r in batch.to_pylist():
                 start = (
-                    token_url(r.base_url, r.token)
-                    if isinstance(r.token, str) and r.token
-                    else list_url(r.base_url, r.metadata_prefix, r.set_spec, r.from_date, r.until_date)
+                    token_url(r["base_url"], r["token"])
+                    if r["token"]
+                    else list_url(r["base_url"], r["metadata_prefix"], r["set_spec"], r["from_date"], r["until_date"])
                 )
-                seq = int(r.first_seq) if r.first_seq == r.first_seq and r.first_seq is not None else 0
                 # each page leaves the task's memory as soon as it has arrived
-                for page in follow(r.chain, start, r.base_url, get, sleep, max_retries, first_seq=seq):
-                    yield pd.DataFrame([page], columns=_COLUMNS)
+                for page in follow(r["chain"], start, r["base_url"], get, sleep, max_retries, first_seq=r["first_seq"] or 0):
+                    yield _batch(page)
 
-    return w.mapInPandas(run, LANDED_DDL)
+    return w.mapInArrow(run, LANDED_DDL)
 
 
 def fetch_records(requests: DataFrame, transport_factory: Callable[[], Transport], sleep=time.sleep,
@@ -182,15 +196,15 @@ def fetch_records(requests: DataFrame, transport_factory: Callable[[], Transport
     if parallelism:
         w = w.repartition(parallelism)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = transport_factory()
-        for f in frames:
-            for r in f.itertuples(index=False):
-                url = record_url(r.base_url, r.metadata_prefix, r.identifier)
-                for page in follow(r.chain, url, r.base_url, get, sleep, max_retries, single=True):
-                    yield pd.DataFrame([page], columns=_COLUMNS)
+        for batch in batches:
+            for r in batch.to_pylist():
+                url = record_url(r["base_url"], r["metadata_prefix"], r["identifier"])
+                for page in follow(r["chain"], url, r["base_url"], get, sleep, max_retries, single=True):
+                    yield _batch(page)
 
-    return w.mapInPandas(run, LANDED_DDL)
+    return w.mapInArrow(run, LANDED_DDL)
 
 
 def windows_from(sources: DataFrame, starts: DataFrame) -> DataFrame:
